@@ -33,7 +33,7 @@ def latest_versions(raw: DataFrame, columns: tuple[str, ...] | None = None) -> D
     Versions equal in match_id and fetched_at are identical, so ties do not
     matter. Only `columns` (default: all) travel through the shuffle.
     """
-    keep = [c for c in (columns or raw.columns) if c not in ("match_id",)]
+    keep = list(dict.fromkeys(c for c in (columns or raw.columns) if c != "match_id"))
     if "fetched_at" not in keep:
         keep.append("fetched_at")
     latest = (raw.groupBy("match_id")
@@ -76,7 +76,8 @@ def current_matches(raw: DataFrame, settings: RunSettings,
                     extra: tuple[str, ...] = ()) -> DataFrame:
     """The parsed latest version of every match (MATCH_COLUMNS plus `extra`)."""
     versions = latest_versions(raw, MATCH_SOURCE_COLUMNS + tuple(extra))
-    return parse_matches(versions, settings).select(*MATCH_COLUMNS, *extra)
+    return parse_matches(versions, settings).select(
+        *MATCH_COLUMNS, *[c for c in extra if c not in MATCH_COLUMNS])
 
 
 def results_of(matches: DataFrame) -> DataFrame:
