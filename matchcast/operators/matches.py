@@ -36,7 +36,10 @@ def latest_versions(raw: DataFrame, columns: tuple[str, ...] | None = None) -> D
     keep = list(dict.fromkeys(c for c in (columns or raw.columns) if c != "match_id"))
     if "fetched_at" not in keep:
         keep.append("fetched_at")
-    latest = (raw.groupBy("match_id")
+    # match_id is never null in the feed; stating it here keeps every use of
+    # this plan identical (joins on match_id would otherwise push the check
+    # into some branches only), so Spark reuses one shuffle for all of them.
+    latest = (raw.filter(F.col("match_id").isNotNull()).groupBy("match_id")
               .agg(F.max_by(F.struct(*keep), F.col("fetched_at")).alias("v")))
     return latest.select("match_id", *[F.col("v")[c].alias(c) for c in keep])
 

@@ -29,7 +29,7 @@ def latest_predictions(log: DataFrame) -> DataFrame:
     `usable` is false when either predicted value is null; such a latest
     prediction is not replaced by an older one.
     """
-    latest = log.groupBy("match_id").agg(F.max_by(
+    latest = log.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(F.max_by(
         F.struct(*PREDICTION_FIELDS), F.struct("run_at", "prediction_id")).alias("p"))
     return latest.select(
         "match_id", F.col("p.prediction_id").alias("prediction_id"),
