@@ -9,6 +9,8 @@ when set.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.operators import crests as cr
@@ -22,7 +24,7 @@ from matchcast.operators import profiling as pf
 from matchcast.operators import standings as st
 from matchcast.operators import teams as tm
 from matchcast.plans import crests as crest_job
-from matchcast.plans import dashboard, nightly, training
+from matchcast.plans import dashboard, nightly, projection, training
 from matchcast.plans import merge as merge_job
 from matchcast.plans import quarantine as quarantine_job
 from matchcast.plans import refresh as refresh_job
@@ -33,6 +35,9 @@ from matchcast.streaming import feed
 from matchcast.streaming import jobs as stream_jobs
 
 
+log = logging.getLogger("matchcast")
+
+
 def _settings(spark: SparkSession) -> RunSettings:
     return RunSettings.from_session(spark)
 
@@ -128,10 +133,9 @@ def table_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def projected_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = _settings(spark)
-    matches = _matches(spark, base_dir, s)
-    lines = pr.fixture_scorelines(m.fixtures_of(matches), _log(spark, base_dir))
-    return st.projected_table(matches, lines, s)
+    """Projected final tables, written per league to a run folder and read back."""
+    return projection.write_projected_table(spark, base_dir, run_folder(spark, "projected_table"),
+                                            _settings(spark))
 
 
 # Predictions ------------------------------------------------------------
@@ -272,7 +276,11 @@ def _teams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def asset_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cr.asset_inventory(read_table(spark, base_dir, "asset_listing"))
+    """Stored SVG crests; logs their count and total size."""
+    inventory = cr.asset_inventory(read_table(spark, base_dir, "asset_listing"))
+    totals = cr.inventory_totals(inventory).first()
+    log.info("stored crests: %d files, %.1f KB", totals["files"], totals["total_kb"])
+    return inventory
 
 
 def asset_validate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,6 +310,7 @@ def first_valid_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def crest_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crest job; stores chosen crests in a run folder and returns the per-team choices."""
     run = crest_job.crest_refresh(spark, base_dir, run_folder(spark, "crest_refresh"))
+    log.info("crests: %s", {r["status"]: r["teams"] for r in run.counts.collect()})
     return run.choices
 
 
@@ -361,11 +370,15 @@ def train_goal_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return training.score_results(spark, base_dir, _settings(spark))
+    """Scores this season's results and writes the scored results table."""
+    return training.score_results(spark, base_dir, _settings(spark),
+                                  run_folder(spark, "score_results"))
 
 
 def score_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return training.score_fixtures(spark, base_dir, _settings(spark))
+    """Scores every fixture and writes the scored fixtures table."""
+    return training.score_fixtures(spark, base_dir, _settings(spark),
+                                   run_folder(spark, "score_fixtures"))
 
 
 def train_and_predict(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,3 +31,20 @@ def season_label(start: Column) -> Column:
     """Display label such as '1999/00' or '2026/27'."""
     return F.concat(start.cast("string"), F.lit("/"),
                     F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
+
+
+def season_code_ranges(first: int, last: int) -> list[tuple[int, int]]:
+    """Contiguous ranges of stored codes whose start year lies in first..last.
+
+    A code's start year depends only on code div 100, so the years map to
+    blocks of 100 codes; blocks of consecutive years merge, and a range that
+    crosses 1999/2000 splits in two (9900-9999 and 0-99).
+    """
+    blocks = sorted(((y % 100) * 100, (y % 100) * 100 + 99) for y in range(first, last + 1))
+    merged: list[tuple[int, int]] = []
+    for lo, hi in blocks:
+        if merged and lo == merged[-1][1] + 1:
+            merged[-1] = (merged[-1][0], hi)
+        else:
+            merged.append((lo, hi))
+    return merged

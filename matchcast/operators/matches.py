@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.parsing import goals_from_score, kickoff_from_date
-from matchcast.functions.season import (season_code, season_label,
+from matchcast.functions.season import (season_code, season_code_ranges, season_label,
                                         season_start_from_code, season_start_from_time)
 from matchcast.settings import RunSettings
 
@@ -107,7 +107,10 @@ def ingest_schedule(raw: DataFrame, settings: RunSettings) -> DataFrame:
     selected = raw
     if settings.league_filter is not None:
         selected = selected.filter(F.col("league").isin(list(settings.league_filter)))
-    selected = selected.withColumn("season_start", start).filter(
+    stored = F.lit(False)
+    for lo, hi in season_code_ranges(settings.first_season, settings.current_season):
+        stored = stored | F.col("season").between(lo, hi)
+    selected = selected.filter(stored).withColumn("season_start", start).filter(
         F.col("season_start").between(settings.first_season, settings.current_season))
     return selected
 

@@ -36,3 +36,34 @@ def read_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
         raw = raw.withColumns({"home_xg": F.lit(None).cast("double"),
                                "away_xg": F.lit(None).cast("double")})
     return raw
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_output(spark: SparkSession, path: str, schema, required: bool = True,
+                fmt: str = "parquet") -> DataFrame:
+    """Read a table a job wrote earlier, with its declared schema.
+
+    A missing required table is an error; a missing optional one reads as an
+    empty table, so a report over it produces no rows instead of failing.
+    """
+    if not path_exists(spark, path):
+        if required:
+            raise FileNotFoundError(f"required table is missing: {path}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("timestampFormat", "yyyy-MM-dd HH:mm:ssxxx")
+    return reader.format(fmt).load(path)
+
+
+def read_results(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a written results table, keeping only rows with both goal counts.
+
+    Rows missing xG stay: the models accept missing xG.
+    """
+    return read_output(spark, path, schema, True, fmt).dropna(subset=["home_goals", "away_goals"])

@@ -170,3 +170,37 @@ def test_team_documents_cover_timelines(spark):
         assert kinds == sorted(kinds, key=lambda k: k != "result")
         assert kinds.count("result") == results.get(r.team, 0)
         assert kinds.count("fixture") == fixtures.get(r.team, 0)
+
+
+def test_ingest_nulls_both_xg_when_one_column_is_absent(spark, scratch):
+    import os
+    from matchcast.sources.tables import read_schedule
+    # A made-up landed feed whose files lack the away_xg column.
+    rows = [(1, "L", 2627, "2026-09-01", "H", "A", "1–0", 1.2, FETCHED)]
+    df = spark.createDataFrame(rows, "match_id long, league string, season int, date string, "
+                                     "home_team string, away_team string, score string, "
+                                     "home_xg double, fetched_at timestamp")
+    df.write.parquet(os.path.join(scratch, "schedule_raw.parquet"))
+    got = read_schedule(spark, scratch).first()
+    assert got["home_xg"] is None and got["away_xg"] is None
+    assert got["score"] == "1–0"
+
+
+def test_ingest_selects_seasons_and_fails_when_empty(spark):
+    raw = schedule(spark, [(1, "L", 1718, "2017-09-01", "H", "A", None, None, None, FETCHED),
+                           (2, "L", 1819, "2018-09-01", "H", "A", None, None, None, FETCHED),
+                           (3, "M", 9900, "1999-09-01", "H", "A", None, None, None, FETCHED),
+                           (4, "M", 1, "2000-09-01", "H", "A", None, None, None, FETCHED)])
+    got = matches.ingest_schedule(raw, RunSettings())
+    assert sorted(r["match_id"] for r in got.collect()) == [2]
+    old = matches.ingest_schedule(raw, RunSettings(first_season=1999, as_of="2000-12-01 00:00:00"))
+    assert sorted((r["match_id"], r["season_start"]) for r in old.collect()) == [(3, 1999), (4, 2000)]
+    with pytest.raises(ValueError):
+        matches.require_rows(matches.ingest_schedule(
+            raw, RunSettings(league_filter=("nowhere",))), "schedule_ingest")
+
+
+def test_ingest_filters_reach_the_scan(spark):
+    plan = entrypoints.schedule_ingest(spark, data_dir("sf0.001"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PushedFilters: [" in plan and "season" in plan.split("PushedFilters: [")[1].split("]")[0]
