@@ -114,8 +114,19 @@ def estimate_xg(spark: SparkSession, base_dir: str) -> DataFrame:
         "match_id", "league", "home_team", "away_team", "home_xg", "away_xg")
 
 
+def form_guide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each team's last five results as a W/D/L string, newest first, with points."""
+    s = _settings(spark)
+    return form.form_guide(_matches(spark, base_dir, s), s)
+
+
 # Tables -----------------------------------------------------------------
 
+def home_advantage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home, draw and away shares and mean goals and xG per league and season."""
+    return st.home_advantage(_matches(spark, base_dir, _settings(spark)))
+
+
 def standings(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.standings(_matches(spark, base_dir, _settings(spark)))
 
@@ -321,8 +332,7 @@ def dataset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def league_season_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = read_schedule(spark, base_dir)
-    return pf.league_season_counts(m.current_matches(raw, _settings(spark)), raw)
+    return pf.league_season_counts(read_schedule(spark, base_dir), _settings(spark))
 
 
 def late_result_audit(spark: SparkSession, base_dir: str) -> DataFrame:

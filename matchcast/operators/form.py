@@ -150,3 +150,38 @@ FROM matches m
 LEFT JOIN team_form h ON h.league = m.league AND h.team = m.home_team
 LEFT JOIN team_form a ON a.league = m.league AND a.team = m.away_team
 WHERE NOT m.is_result"""
+
+
+def form_guide(matches: DataFrame, settings: RunSettings) -> DataFrame:
+    """Each team's latest results as a form string, newest first, with their points.
+
+    'W', 'D' or 'L' per result from the team's side; points are 3 per win and
+    1 per draw over those results.
+    """
+    sides = team_sides(results_of(matches))
+    order = Window.partitionBy("league", "team").orderBy(
+        F.col("datetime").desc(), F.col("match_id").desc())
+    latest = (sides.withColumn("rn", F.row_number().over(order))
+              .filter(F.col("rn") <= settings.form_matches))
+    letter = (F.when(F.col("goals_for") > F.col("goals_against"), "W")
+              .when(F.col("goals_for") == F.col("goals_against"), "D").otherwise("L"))
+    points = F.when(letter == "W", 3).when(letter == "D", 1).otherwise(0)
+    grouped = latest.groupBy("league", "team").agg(
+        F.sort_array(F.collect_list(F.struct("rn", letter.alias("r")))).alias("seq"),
+        F.sum(points).cast("long").alias("points"))
+    return grouped.select("league", "team",
+                          F.array_join(F.transform("seq", lambda x: x["r"]), "").alias("form"),
+                          "points")
+
+
+FORM_GUIDE_SQL = _last_n_sql(5).replace(
+    "SELECT league, home_team AS team, match_id, datetime, home_xg AS xg_for, away_xg AS xg_against",
+    "SELECT league, home_team AS team, match_id, datetime, home_xg AS xg_for, away_xg AS xg_against, "
+    "home_goals AS gf, away_goals AS ga").replace(
+    "SELECT league, away_team, match_id, datetime, away_xg, home_xg FROM matches WHERE is_result",
+    "SELECT league, away_team, match_id, datetime, away_xg, home_xg, away_goals, home_goals "
+    "FROM matches WHERE is_result") + """
+SELECT league, team,
+  string_agg(CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END, '' ORDER BY rn) AS form,
+  CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS BIGINT) AS points
+FROM last_n GROUP BY league, team"""

@@ -27,11 +27,14 @@ MATCH_COLUMNS = ("match_id", "league", "season_start", "datetime", "home_team",
                  "home_goals", "away_goals", "home_xg", "away_xg", "is_result")
 
 
-def latest_versions(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+def latest_versions(raw: DataFrame, columns: tuple[str, ...] | None = None,
+                    count_landed: bool = False) -> DataFrame:
     """One row per match_id: its version with the greatest fetched_at.
 
     Versions equal in match_id and fetched_at are identical, so ties do not
-    matter. Only `columns` (default: all) travel through the shuffle.
+    matter. Only `columns` (default: all) travel through the shuffle. With
+    count_landed, the same aggregation also counts every landed row of the
+    match as `landed_rows`.
     """
     keep = list(dict.fromkeys(c for c in (columns or raw.columns) if c != "match_id"))
     if "fetched_at" not in keep:
@@ -39,9 +42,12 @@ def latest_versions(raw: DataFrame, columns: tuple[str, ...] | None = None) -> D
     # match_id is never null in the feed; stating it here keeps every use of
     # this plan identical (joins on match_id would otherwise push the check
     # into some branches only), so Spark reuses one shuffle for all of them.
-    latest = (raw.filter(F.col("match_id").isNotNull()).groupBy("match_id")
-              .agg(F.max_by(F.struct(*keep), F.col("fetched_at")).alias("v")))
-    return latest.select("match_id", *[F.col("v")[c].alias(c) for c in keep])
+    aggs = [F.max_by(F.struct(*keep), F.col("fetched_at")).alias("v")]
+    if count_landed:
+        aggs.append(F.count(F.lit(1)).alias("landed_rows"))
+    latest = raw.filter(F.col("match_id").isNotNull()).groupBy("match_id").agg(*aggs)
+    return latest.select("match_id", *[F.col("v")[c].alias(c) for c in keep],
+                         *(["landed_rows"] if count_landed else []))
 
 
 def result_cutoff(settings: RunSettings) -> Column:

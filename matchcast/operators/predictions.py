@@ -48,9 +48,12 @@ def pre_match_predictions(results: DataFrame, log: DataFrame) -> DataFrame:
 
     An equi-join on match_id followed by a per-match max_by: the as-of
     condition is a filter on the joined rows, so no range join is needed.
+    Repeated log rows are collapsed first (a partial aggregation before the
+    shuffle), so copies of one match's predictions never pile up in one task.
     """
+    preds = distinct_predictions(log.select("match_id", *PREDICTION_FIELDS))
     joined = (results.select("match_id", "datetime")
-              .join(log.select("match_id", *PREDICTION_FIELDS), "match_id")
+              .join(preds, "match_id")
               .filter(F.col("run_at") < F.col("datetime")))
     picked = joined.groupBy("match_id").agg(F.max_by(
         F.struct(*PREDICTION_FIELDS), F.struct("run_at", "prediction_id")).alias("p"))

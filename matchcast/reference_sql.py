@@ -18,6 +18,8 @@ REFERENCE_SQL = {
     "last_n_matches": form.LAST_N_MATCHES_SQL,
     "recent_form": form.RECENT_FORM_SQL,
     "estimate_xg": form.ESTIMATED_XG_SQL,
+    "form_guide": form.FORM_GUIDE_SQL,
+    "home_advantage": standings.HOME_ADVANTAGE_SQL,
     "standings": standings.STANDINGS_SQL,
     "table_position": standings.TABLE_POSITION_SQL,
     "projected_table": standings.PROJECTED_TABLE_SQL,
