@@ -277,3 +277,16 @@ SELECT match_id, y AS season_start, (y % 100) * 100 + (y + 1) % 100 AS season_co
        CAST(y AS VARCHAR) || '/' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0') AS season_label,
        (y % 100) * 100 + (y + 1) % 100 = season AS feed_agrees
 FROM dated"""
+
+LATEST_VERSIONS_SQL = """
+SELECT match_id, league, season, week, day, date, time, home_team, home_xg, score, away_xg,
+       away_team, attendance, venue, referee, notes, fetched_at
+FROM schedule_raw
+QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC) = 1"""
+
+INGESTED_SCHEDULE_SQL = f"""
+SELECT *, CASE WHEN season // 100 >= 90 THEN 1900 + season // 100 ELSE 2000 + season // 100 END
+  AS season_start
+FROM schedule_raw
+WHERE (CASE WHEN season // 100 >= 90 THEN 1900 + season // 100 ELSE 2000 + season // 100 END)
+  BETWEEN {RunSettings().first_season} AND {RunSettings().current_season}"""

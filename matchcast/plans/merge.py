@@ -8,6 +8,7 @@ changes nothing because the greater fetched_at always wins.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,24 @@ def record_day(spark: SparkSession, table: str, day: dt.date) -> None:
 
 def pending_days(raw: DataFrame, after: dt.date | None) -> list[dt.date]:
     """Fetch days not merged yet, oldest first (one entry per calendar day)."""
-    days = raw.select(F.to_date("fetched_at").alias("d")).distinct()
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    days = raw.select(utc_day.alias("d")).distinct()
     if after is not None:
         days = days.filter(F.col("d") > F.lit(after))
     return [r["d"] for r in days.orderBy("d").collect()]
 
 
+def _day_start(day: dt.date):
+    return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple())))
+
+
+def fetched_between(first: dt.date, last: dt.date):
+    """Rows fetched on UTC days first..last, as a range on fetched_at that
+    reaches the Parquet scan."""
+    return ((F.col("fetched_at") >= _day_start(first))
+            & (F.col("fetched_at") < _day_start(last + dt.timedelta(days=1))))
+
+
 def merge_days(spark: SparkSession, raw: DataFrame, table: str, settings: RunSettings,
                buckets: int = 64, days_per_batch: int = 1) -> int:
     """Merge every pending fetch day into `table`; returns the number of batches.
@@ -60,7 +73,7 @@ def merge_days(spark: SparkSession, raw: DataFrame, table: str, settings: RunSet
     days = pending_days(raw, last_merged_day(spark, table))
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     for batch in batches:
-        rows = raw.filter(F.to_date("fetched_at").between(F.lit(batch[0]), F.lit(batch[-1])))
+        rows = raw.filter(fetched_between(batch[0], batch[-1]))
         upsert(spark, table, merged_rows(rows, settings), "match_id", "fetched_at", buckets)
         record_day(spark, table, batch[-1])
     return len(batches)

@@ -5,7 +5,7 @@ the report of the same name returns; the tests compare the two.
 """
 
 from matchcast.operators import crests, evaluation, form, gameweeks, matches, predictions
-from matchcast.operators import previews, profiling, standings
+from matchcast.operators import previews, profiling, standings, teams
 
 REFERENCE_SQL = {
     "parse_schedule": matches.PARSED_SCHEDULE_SQL,
@@ -50,4 +50,12 @@ REFERENCE_SQL = {
     "gameweek_summary": gameweeks.GAMEWEEK_SUMMARY_SQL,
     "next_gameweek": gameweeks.NEXT_GAMEWEEK_SQL,
     "gameweek_matches": gameweeks.GAMEWEEK_MATCHES_SQL,
+    "schedule_latest": matches.LATEST_VERSIONS_SQL,
+    "schedule_ingest": matches.INGESTED_SCHEDULE_SQL,
+    "table_zones": standings.TABLE_ZONES_SQL,
+    "table_extremes": standings.TABLE_EXTREMES_SQL,
+    "report_columns": previews.REPORT_COLUMNS_SQL,
+    "team_results": teams.TEAM_RESULTS_SQL,
+    "team_fixtures": teams.TEAM_FIXTURES_SQL,
+    "gameweek_grade_counts": gameweeks.GAMEWEEK_GRADE_COUNTS_SQL,
 }
