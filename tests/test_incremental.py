@@ -100,3 +100,20 @@ def test_daily_merge_matches_latest_versions_and_reruns_harmlessly(spark, scratc
     again = merge.merged_rows(raw.filter(F.to_date("fetched_at") == F.lit(first_day)), s)
     upsert(spark, table, again, "match_id", "fetched_at", 8)
     assert_same(merge.read_match_table(spark, table).toPandas(), expected.toPandas(), cols)
+
+
+def test_score_fixtures_stream_resumes_to_batch_scores(spark, scratch):
+    from matchcast.operators import goal_models
+    from matchcast.operators.matches import fixtures_of
+    from matchcast.plans.refresh import prepared_matches
+    s = RunSettings()
+    raw = read_schedule(spark, data_dir("sf0.001"))
+    matches = prepared_matches(raw, s)
+    model = goal_models.fit_goal_models(matches.filter("is_result"),
+                                        goal_models.TreeSettings(trees=10))
+    path = run_twice(spark, scratch, "sf0.001",
+                     lambda f, out: jobs.score_fixtures_stream(spark, out, s, f, model, buckets=8))
+    cols = list(jobs.FIXTURE_COLUMNS)
+    got = spark.read.parquet(path).select(*cols)
+    expected = goal_models.predict_goals(model, fixtures_of(matches)).select(*cols)
+    assert_same(got.toPandas(), expected.toPandas(), cols)
