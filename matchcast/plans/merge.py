@@ -74,7 +74,8 @@ def merge_days(spark: SparkSession, raw: DataFrame, table: str, settings: RunSet
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
     for batch in batches:
         rows = raw.filter(fetched_between(batch[0], batch[-1]))
-        upsert(spark, table, merged_rows(rows, settings), "match_id", "fetched_at", buckets)
+        upsert(spark, table, merged_rows(rows, settings), "match_id", "fetched_at", buckets,
+               partition_by=("season_start",))
         record_day(spark, table, batch[-1])
     return len(batches)
 

@@ -98,7 +98,7 @@ def test_daily_merge_matches_latest_versions_and_reruns_harmlessly(spark, scratc
     first_day = raw.select(F.min(F.to_date("fetched_at"))).first()[0]
     from matchcast.sources.upsert import upsert
     again = merge.merged_rows(raw.filter(F.to_date("fetched_at") == F.lit(first_day)), s)
-    upsert(spark, table, again, "match_id", "fetched_at", 8)
+    upsert(spark, table, again, "match_id", "fetched_at", 8, partition_by=("season_start",))
     assert_same(merge.read_match_table(spark, table).toPandas(), expected.toPandas(), cols)
 
 
