@@ -120,6 +120,12 @@ def form_guide(spark: SparkSession, base_dir: str) -> DataFrame:
     return form.form_guide(_matches(spark, base_dir, s), s)
 
 
+def form_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each team's form after every one of its results, numbered by matchday of the season."""
+    s = _settings(spark)
+    return form.form_history(_matches(spark, base_dir, s), s)
+
+
 # Tables -----------------------------------------------------------------
 
 def home_advantage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,6 +194,11 @@ def pre_match_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.pre_match_accuracy(matches, picks)
 
 
+def prediction_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far successive pre-kickoff predictions of a match move, per league and model tag."""
+    return ev.prediction_drift(_matches(spark, base_dir, _settings(spark)), _log(spark, base_dir))
+
+
 def target_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.target_profile(m.results_of(_matches(spark, base_dir, _settings(spark))))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.operators.matches import CURRENT_MATCHES_CTE, results_of, team_sides
+from matchcast.operators.ranking import positions_in_groups
 from matchcast.settings import RunSettings
 
 # Weights that blend a side's attacking form with the opponent's defensive form.
@@ -185,3 +186,83 @@ SELECT league, team,
   string_agg(CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END, '' ORDER BY rn) AS form,
   CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS BIGINT) AS points
 FROM last_n GROUP BY league, team"""
+
+
+def form_history(matches: DataFrame, settings: RunSettings) -> DataFrame:
+    """Each team's form after every one of its results, for form lines by season.
+
+    Form after a result applies the snapshot rule of `recent_form` to the
+    team's N results up to and including it: seasons are crossed, results
+    missing either xG are dropped after the N are taken, and no usable result
+    gives the default. A team's last row therefore equals its current form.
+    `matchday` numbers the team's results within the season (1 = first);
+    results at the same kickoff follow match_id, then away before home.
+
+    A trailing window per team would hold all of a team's history in one
+    task. Instead a distributed sort gives each result its position in its
+    team's history, each result is sent to the N positions whose form it
+    enters, and one aggregation keyed by (league, team, position) sums every
+    window; no key holds more than N rows, whatever a team's share of the
+    feed. The per-season offsets joined back have one row per team-season.
+    """
+    n = settings.form_matches
+    sides = team_sides(results_of(matches)).select(
+        "league", "team", "season_start", "match_id", "datetime", "venue", "xg_for", "xg_against")
+    ranked = positions_in_groups(sides, ["league", "team"],
+                                 [F.col("datetime"), F.col("match_id"), F.col("venue")])
+    usable = F.col("xg_for").isNotNull() & F.col("xg_against").isNotNull()
+    spread = ranked.withColumn(
+        "at", F.explode(F.sequence(F.col("position"), F.col("position") + F.lit(n - 1))))
+    windows = spread.groupBy("league", "team", "at").agg(
+        F.max("position").alias("last"),
+        F.max_by(F.struct("season_start", "match_id", "datetime"), F.col("position")).alias("own"),
+        F.count_if(usable).cast("int").alias("used"),
+        F.sum(F.when(usable, F.col("xg_for").cast(XG_SUM_TYPE))).alias("sum_for"),
+        F.sum(F.when(usable, F.col("xg_against").cast(XG_SUM_TYPE))).alias("sum_against"),
+    ).filter(F.col("last") == F.col("at")).select(
+        "league", "team", "at", "used", "sum_for", "sum_against", "own.*")
+    season_first = windows.groupBy("league", "team", "season_start").agg(
+        F.min("at").alias("first"))
+    default = F.lit(settings.form_default)
+    return (windows.join(season_first, ["league", "team", "season_start"])
+            .select(
+                "league", "season_start", "team",
+                (F.col("at") - F.col("first") + 1).cast("int").alias("matchday"),
+                "match_id", "datetime", "used",
+                F.coalesce(F.try_divide(F.col("sum_for").cast("double"), F.col("used")), default)
+                .alias("form_for"),
+                F.coalesce(F.try_divide(F.col("sum_against").cast("double"), F.col("used")), default)
+                .alias("form_against"),
+            ))
+
+
+def _form_history_sql(n: int) -> str:
+    return f"""WITH {CURRENT_MATCHES_CTE},
+sides AS (
+  SELECT league, season_start, home_team AS team, match_id, datetime, 'home' AS venue,
+         home_xg AS xg_for, away_xg AS xg_against
+  FROM matches WHERE is_result
+  UNION ALL
+  SELECT league, season_start, away_team, match_id, datetime, 'away', away_xg, home_xg
+  FROM matches WHERE is_result),
+windows AS (
+  SELECT *,
+    count(*) FILTER (WHERE xg_for IS NOT NULL AND xg_against IS NOT NULL) OVER recent AS used,
+    sum(CAST(xg_for AS DECIMAL(18, 6))) FILTER (WHERE xg_for IS NOT NULL AND xg_against IS NOT NULL)
+      OVER recent AS sum_for,
+    sum(CAST(xg_against AS DECIMAL(18, 6))) FILTER (WHERE xg_for IS NOT NULL AND xg_against IS NOT NULL)
+      OVER recent AS sum_against,
+    row_number() OVER (PARTITION BY league, team, season_start ORDER BY datetime, match_id, venue)
+      AS matchday
+  FROM sides
+  WINDOW recent AS (PARTITION BY league, team ORDER BY datetime, match_id, venue
+                      ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW))
+SELECT league, season_start, team, CAST(matchday AS INTEGER) AS matchday, match_id, datetime,
+  CAST(used AS INTEGER) AS used,
+  coalesce(CAST(sum_for AS DOUBLE) / nullif(used, 0), 1.5::DOUBLE) AS form_for,
+  coalesce(CAST(sum_against AS DOUBLE) / nullif(used, 0), 1.5::DOUBLE) AS form_against
+FROM windows"""
+
+
+# DuckDB reference statement of the form history (five results per window).
+FORM_HISTORY_SQL = _form_history_sql(5)

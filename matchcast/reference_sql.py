@@ -19,6 +19,8 @@ REFERENCE_SQL = {
     "recent_form": form.RECENT_FORM_SQL,
     "estimate_xg": form.ESTIMATED_XG_SQL,
     "form_guide": form.FORM_GUIDE_SQL,
+    "form_history": form.FORM_HISTORY_SQL,
+    "prediction_drift": evaluation.PREDICTION_DRIFT_SQL,
     "home_advantage": standings.HOME_ADVANTAGE_SQL,
     "standings": standings.STANDINGS_SQL,
     "table_position": standings.TABLE_POSITION_SQL,

@@ -19,3 +19,16 @@ def test_report_matches_reference_sql(spark, name, folder):
     expected = duck(base, REFERENCE_SQL[name])
     assert list(expected.columns) == columns
     assert_same(result.toPandas(), expected, columns)
+
+
+# Reports ranked by a distributed sort, checked where the sort samples its
+# bounds instead of reading every row.
+SAMPLED_SORT_REPORTS = ("form_history", "prediction_drift", "late_result_audit")
+
+
+@pytest.mark.parametrize("name", SAMPLED_SORT_REPORTS)
+def test_ranked_report_matches_reference_sql_at_larger_scale(spark, name):
+    base = data_dir("sf0.01")
+    result = getattr(entrypoints, name)(spark, base)
+    expected = duck(base, REFERENCE_SQL[name])
+    assert_same(result.toPandas(), expected, result.columns)
