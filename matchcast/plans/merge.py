@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.matches import latest_versions, parse_matches
 from matchcast.settings import RunSettings
-from matchcast.sources.upsert import BUCKET, table_exists, upsert
+from matchcast.sources.upsert import BUCKET, BUCKETS_PER_PARTITION, table_exists, upsert
 
 MERGED_COLUMNS = ("match_id", "league", "season_start", "datetime", "home_team", "away_team",
                   "home_goals", "away_goals", "home_xg", "away_xg", "notes", "fetched_at")
@@ -63,7 +63,7 @@ def fetched_between(first: dt.date, last: dt.date):
 
 
 def merge_days(spark: SparkSession, raw: DataFrame, table: str, settings: RunSettings,
-               buckets: int = 64, days_per_batch: int = 1) -> int:
+               buckets: int = BUCKETS_PER_PARTITION, days_per_batch: int = 1) -> int:
     """Merge every pending fetch day into `table`; returns the number of batches.
 
     With days_per_batch > 1 a backlog is merged several days at a time; the
