@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoint files of a plan are removed once the plan is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression costs several
+    # driver round trips per expression; the jobs build plans from hundreds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
