@@ -41,6 +41,7 @@ ROWS = 5
 BANDS = 38
 BITS = 2
 TILE = 1024
+SMALL = 64
 # Signature estimates may fall this far below the true similarity (about five
 # standard deviations at 190 minima) and still pass on to the exact comparison.
 MARGIN = 0.18
@@ -152,44 +153,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members that can have a similar partner among the others, with their `common` counts.
-
-    Only a document's `common` shingles, those that some other member holds too, can
-    lie in an intersection. That bounds the similarity of any pair from above.
-    """
-    own = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    each = own.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    several = each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").select("shingle")
-    able = (each.join(several, "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("n"))
-            .filter(100 * F.col("n") >= percent * F.col("size"))
-            .select("doc_id", F.col("n").alias("common")))
-    return members.join(able, "doc_id")
+def _apart(percent: int) -> Column:
+    """Whether rows a and b of a bucket are in different groups and may be similar."""
+    return F.when(F.col("a.component") == F.col("b.component"), False).otherwise(
+        estimated(F.col("a.signature"), F.col("b.signature")) >= percent / 100 - MARGIN)
 
 
-def _tiled_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links within buckets between members of different groups.
+def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links within buckets between members of different groups.
 
-    Rows of a bucket are dealt into tiles of about TILE rows; each pair of tiles
-    is a join key of its own, so no key holds more than two tiles. The full sets
-    are compared inside the join, once for each pair: in the first band it shares.
+    Candidates of small buckets are listed and confirmed. The rows of larger ones bring
+    their shingles along and are compared inside the join, so that only links leave it,
+    each pair once: in the first band it shares. They are dealt into tiles of about TILE
+    rows; each pair of tiles is a join key of its own, so no key holds more than two.
     """
-    counts = members.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    dealt = members.join(counts, "band").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
-    row = F.struct("doc_id", "component", "bands", "signature", "shingles", "common")
-    left = dealt.select("band", "tile", F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("other"), row.alias("a"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    sized = members.join(sizes, "band").join(documents.select("doc_id", "bands", "signature"), "doc_id")
+    row = F.struct("doc_id", "component", "signature")
+    small = sized.filter(F.col("size") <= SMALL)
+    pairs = small.select("band", row.alias("a")).join(small.select("band", row.alias("b")), "band").filter(
+        F.col("a.doc_id") < F.col("b.doc_id")).filter(_apart(percent)).select("a.doc_id", "b.doc_id").toDF("a", "b")
+
+    tiles = F.ceil(F.col("size") / TILE).cast("int")
+    dealt = sized.filter(F.col("size") > SMALL).join(sets, "doc_id").withColumn(
+        "last", tiles - 1).withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+    row = F.struct("doc_id", "component", "signature", "bands", "shingles")
+    left = dealt.select("band", "tile", F.explode(F.sequence("tile", "last")).alias("other"), row.alias("a"))
     right = dealt.select("band", F.explode(F.sequence(F.lit(0), "tile")).alias("tile"),
                          F.col("tile").alias("other"), row.alias("b"))
-    sizes = F.size("a.shingles") + F.size("b.shingles")
-    most = F.least("a.common", "b.common")  # shingles that both can hold
     shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
-    similar = F.when(F.col("a.component") == F.col("b.component"), False).when(
-        (F.col("tile") == F.col("other")) & (F.col("a.doc_id") >= F.col("b.doc_id")), False).when(
-        100 * most < percent * (sizes - most), False).when(
-        estimated(F.col("a.signature"), F.col("b.signature")) < percent / 100 - MARGIN, False).when(
-        F.array_intersect("a.bands", "b.bands")[0] != F.col("band"), False).otherwise(
-        100 * shared >= percent * (sizes - shared))
-    return left.join(right, ["band", "tile", "other"]).filter(similar).select("a.doc_id", "b.doc_id").toDF("a", "b")
+    both = F.size("a.shingles") + F.size("b.shingles") - shared
+    new = (F.col("tile") != F.col("other")) | (F.col("a.doc_id") < F.col("b.doc_id"))
+    similar = F.when(~new | ~_apart(percent), False).when(
+        F.array_intersect("a.bands", "b.bands")[0] != F.col("band"), False).otherwise(100 * shared >= percent * both)
+    links = left.join(right, ["band", "tile", "other"]).filter(similar).select("a.doc_id", "b.doc_id").toDF("a", "b")
+    return links.union(_confirmed(written(pairs.distinct(), "pairs"), sets, percent))
 
 
 def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
@@ -240,8 +238,7 @@ def _all_links(buckets: DataFrame, signatures: DataFrame, sets: DataFrame, perce
         members = _open_members(buckets, links)
         apart = _comparisons(members)
         if links is not None and (apart <= 2 * rows or not found or step == len(salts)):
-            able = _linkable(members, sets, percent).join(signatures, "doc_id").join(sets, "doc_id")
-            return links.union(_tiled_links(able, percent))
+            return links.union(_remaining_links(members, signatures, sets, percent))
         pairs = _leader_pairs(members, int(salts[step]) if step else 0)
         pairs = (pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("left")), "a")
                  .join(signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("right")), "b")
@@ -260,11 +257,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _signatures(words), "doc_id bigint, n_shingles bigint, set_code binary, bands array<bigint>,"
                             " signature array<bigint>"), "signatures")
     linkable = signed.filter("doc_id is not null and n_shingles > 0")
-    first = linkable.groupBy("set_code").agg(F.min("doc_id").alias("first_id"))
-    copies = linkable.select("doc_id", "set_code").join(first, "set_code").select("doc_id", "first_id")
-    distinct = written(linkable.join(first, (linkable["set_code"] == first["set_code"])
-                                     & (linkable["doc_id"] == first["first_id"]), "left_semi")
-                       .select("doc_id", "bands", "signature").dropDuplicates(["doc_id"]), "distinct_sets")
+    signed_row = F.min_by(F.struct("bands", "signature"), "doc_id")
+    distinct = written(linkable.groupBy("set_code").agg(F.min("doc_id").alias("doc_id"), signed_row.alias("row"))
+                       .select("set_code", "doc_id", "row.bands", "row.signature"), "distinct_sets")
+    copies = linkable.select("doc_id", "set_code").join(
+        distinct.select("set_code", F.col("doc_id").alias("first_id")), "set_code").filter("doc_id != first_id")
 
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
     several = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1").select("band")
@@ -273,7 +270,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .dropDuplicates(["doc_id"])
                    .mapInArrow(_shingle_sets(words), "doc_id bigint, shingles array<bigint>"), "shingle_sets")
     links = _all_links(buckets, distinct, sets, percent)
-    groups = components(links.union(copies.filter("doc_id != first_id")))
+    groups = components(links.union(copies.select("doc_id", "first_id")))
     return signed.join(groups, signed["doc_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
