@@ -145,7 +145,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The mix as documents, with the columns of `docs`.
 
     A document comes once for each pass of its source that takes any of it, with its whole
-    text or, where a block border or the target cuts it, the words taken.
+    text or, where a block border or the target cuts it, the words taken. Rows that repeat id,
+    source and text are counted once but all come along.
     """
     sized, pieces = mix_sources(docs, id_col, text_col, source_col, **options)
     ranges = F.array_sort(F.collect_list(F.struct("from_word", "n_words")))  # at most a document's blocks

@@ -168,15 +168,16 @@ def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame,
     rows; each pair of tiles is a join key of its own, so no key holds more than two.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size"))
-    sized = members.join(sizes, "band").join(documents.select("doc_id", "bands", "signature"), "doc_id")
+    sized = written(members.join(sizes, "band").join(documents.select("doc_id", "bands", "signature"), "doc_id"),
+                    "sized_buckets")
     row = F.struct("doc_id", "component", "signature")
     small = sized.filter(F.col("size") <= SMALL)
     pairs = small.select("band", row.alias("a")).join(small.select("band", row.alias("b")), "band").filter(
         F.col("a.doc_id") < F.col("b.doc_id")).filter(_apart(percent)).select("a.doc_id", "b.doc_id").toDF("a", "b")
 
     tiles = F.ceil(F.col("size") / TILE).cast("int")
-    dealt = sized.filter(F.col("size") > SMALL).join(sets, "doc_id").withColumn(
-        "last", tiles - 1).withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+    dealt = written(sized.filter(F.col("size") > SMALL).join(sets, "doc_id").withColumn(
+        "last", tiles - 1).withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int")), "large_buckets")
     row = F.struct("doc_id", "component", "signature", "bands", "shingles")
     left = dealt.select("band", "tile", F.explode(F.sequence("tile", "last")).alias("other"), row.alias("a"))
     right = dealt.select("band", F.explode(F.sequence(F.lit(0), "tile")).alias("tile"),
