@@ -19,14 +19,14 @@ def kickoff_from_date(date_text: Column) -> Column:
     Null, empty, 'TBD', 'tbc', impossible dates and any other text give null.
     The result is the same instant whatever the session time zone.
     """
-    shaped = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shaped = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     day = F.try_to_date(date_text, "yyyy-MM-dd")
     return F.when(shaped, F.timestamp_seconds(F.unix_date(day).cast("long") * 86400))
 
 
 def _goal(side: Column) -> Column:
     trimmed = F.trim(side)
-    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
+    return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
 
 
 def goals_from_score(score: Column) -> tuple[Column, Column]:

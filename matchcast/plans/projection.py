@@ -13,7 +13,7 @@ from matchcast.operators.matches import current_matches, fixtures_of
 from matchcast.operators.predictions import fixture_scorelines
 from matchcast.operators.standings import COUNTER_COLUMNS, projected_table
 from matchcast.settings import RunSettings
-from matchcast.sources.sinks import write_by_league
+from matchcast.sources.sinks import read_written, write_by_league
 from matchcast.sources.tables import read_schedule, read_table
 
 TABLE_COLUMNS = ("league", "Pos", "Team", *COUNTER_COLUMNS)
@@ -28,5 +28,5 @@ def projected_tables(spark: SparkSession, base_dir: str, settings: RunSettings)
 def write_projected_table(spark: SparkSession, base_dir: str, out_dir: str,
                           settings: RunSettings) -> DataFrame:
     """Write the projected tables per league and return what was written."""
-    path = write_by_league(projected_tables(spark, base_dir, settings), f"{out_dir}/projected_table")
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    tables = projected_tables(spark, base_dir, settings).select(*TABLE_COLUMNS)
+    return read_written(tables, write_by_league(tables, f"{out_dir}/projected_table"))

@@ -2,11 +2,14 @@
 
 Jobs need a shared folder for checkpoints, model pairs and streaming state.
 On a cluster that folder is the one named by `spark.checkpoint.dir`; jobs read
-it from the session and never fall back to a machine-local path.
+it from the session. Only a single-machine session without that setting gets a
+temporary folder of its own, with a warning.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 import tempfile
 import uuid
 
@@ -47,10 +50,11 @@ def shared_dir(spark: SparkSession) -> str:
         found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
-    if not found and spark.sparkContext.master.startswith("local"):
+    if not found and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         # A single-machine session has no cluster folder; its own temporary
         # folder is shared by every task of the session.
         found = tempfile.mkdtemp(prefix="matchcast-")
+        logging.getLogger(__name__).warning("spark.checkpoint.dir is not set; using %s", found)
         spark.sparkContext.setCheckpointDir(found)
         found = spark.sparkContext.getCheckpointDir()
     if not found:

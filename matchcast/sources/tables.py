@@ -27,10 +27,11 @@ def read_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A feed without expected-goal coverage may lack one or both xG columns.
     Expected goals only make sense as a pair, so when either column is absent
-    from the stored files both are read as null.
+    from all stored files both are read as null. A column that only some files
+    lack is null for the rows of those files.
     """
     path = table_path(base_dir, "schedule_raw")
-    stored = set(spark.read.parquet(path).columns)
+    stored = set(spark.read.option("mergeSchema", True).parquet(path).columns)
     raw = spark.read.schema(SCHEDULE_RAW).parquet(path)
     if not {"home_xg", "away_xg"} <= stored:
         raw = raw.withColumns({"home_xg": F.lit(None).cast("double"),
