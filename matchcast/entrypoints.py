@@ -379,10 +379,9 @@ def schedule_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def results_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily merge of the landed feed into a match table, catching up a month per batch."""
+    """Daily merge of the landed feed into a match table."""
     table = f"{run_folder(spark, 'results_merge')}/matches"
-    merge_job.merge_days(spark, read_schedule(spark, base_dir), table, _settings(spark),
-                         days_per_batch=31)
+    merge_job.merge_days(spark, read_schedule(spark, base_dir), table, _settings(spark))
     return merge_job.read_match_table(spark, table)
 
 

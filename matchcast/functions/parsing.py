@@ -24,6 +24,11 @@ def kickoff_from_date(date_text: Column) -> Column:
     return F.when(shaped, F.timestamp_seconds(F.unix_date(day).cast("long") * 86400))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def _goal(side: Column) -> Column:
     trimmed = F.trim(side)
     return F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))

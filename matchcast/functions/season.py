@@ -8,6 +8,8 @@ do not sort in time, and every ordering uses the start year instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchcast.functions.parsing import utc_day
+
 # First two code digits at or above this value belong to the 1900s.
 CENTURY_PIVOT = 90
 
@@ -20,7 +22,8 @@ def season_start_from_code(code: Column) -> Column:
 
 def season_start_from_time(ts: Column) -> Column:
     """Start year of the season holding a timestamp: August onwards opens one."""
-    return F.when(F.month(ts) >= 8, F.year(ts)).otherwise(F.year(ts) - 1)
+    day = utc_day(ts)
+    return F.when(F.month(day) >= 8, F.year(day)).otherwise(F.year(day) - 1)
 
 
 def season_code(start: Column) -> Column:

@@ -1,9 +1,11 @@
 """Daily merge: fold each fetch day of the landed feed into a match table.
 
-The match table holds one row per match_id, its latest landed version,
-parsed. Days are merged in order; the last merged day is recorded next to
-the table, so a restarted run continues after it, and re-merging a day
-changes nothing because the greater fetched_at always wins.
+Each UTC day's latest row of every match is parsed and appended; the match table is
+the row with the greatest fetched_at per match_id over all days. A day's merge
+thus costs as much as the day landed, however large the table is, and a match may
+change its season, league or names. A backlog of days is appended by one job.
+Merging a day again adds equal rows, which change nothing. The last merged day is recorded next to the
+table, so a restarted run continues after it.
 """
 
 from __future__ import annotations
@@ -14,20 +16,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.functions.parsing import utc_day
 from matchcast.operators.matches import latest_versions, parse_matches
 from matchcast.settings import RunSettings
-from matchcast.sources.upsert import BUCKET, BUCKETS_PER_PARTITION, table_exists, upsert
+from matchcast.sources.upsert import table_exists
 
 MERGED_COLUMNS = ("match_id", "league", "season_start", "datetime", "home_team", "away_team",
                   "home_goals", "away_goals", "home_xg", "away_xg", "notes", "fetched_at")
 SOURCE_COLUMNS = ("league", "season", "date", "score", "home_team", "away_team", "home_xg",
                   "away_xg", "notes", "fetched_at")
 PROGRESS = "_merged_through"
-
-
-def merged_rows(rows: DataFrame, settings: RunSettings) -> DataFrame:
-    """Latest version per match_id within `rows`, parsed to the match table's columns."""
-    return parse_matches(latest_versions(rows, SOURCE_COLUMNS), settings).select(*MERGED_COLUMNS)
+TABLE_SCHEMA = """match_id bigint, league string, season_start int, datetime timestamp, home_team string,
+    away_team string, home_goals int, away_goals int, home_xg double, away_xg double, notes string,
+    fetched_at timestamp"""
 
 
 def last_merged_day(spark: SparkSession, table: str) -> dt.date | None:
@@ -44,8 +45,7 @@ def record_day(spark: SparkSession, table: str, day: dt.date) -> None:
 
 def pending_days(raw: DataFrame, after: dt.date | None) -> list[dt.date]:
     """Fetch days not merged yet, oldest first (one entry per calendar day)."""
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
-    days = raw.select(utc_day.alias("d")).distinct()
+    days = raw.select(utc_day(F.col("fetched_at")).alias("d")).distinct()
     if after is not None:
         days = days.filter(F.col("d") > F.lit(after))
     return [r["d"] for r in days.orderBy("d").collect()]
@@ -62,23 +62,28 @@ def fetched_between(first: dt.date, last: dt.date):
             & (F.col("fetched_at") < _day_start(last + dt.timedelta(days=1))))
 
 
-def merge_days(spark: SparkSession, raw: DataFrame, table: str, settings: RunSettings,
-               buckets: int = BUCKETS_PER_PARTITION, days_per_batch: int = 1) -> int:
-    """Merge every pending fetch day into `table`; returns the number of batches.
+def write_days(rows: DataFrame, table: str, settings: RunSettings) -> None:
+    """Append each day's latest row per match."""
+    daily = rows.filter(F.col("match_id").isNotNull()).groupBy(
+        "match_id", utc_day(F.col("fetched_at"))).agg(
+        F.max_by(F.struct(*SOURCE_COLUMNS), F.col("fetched_at")).alias("v"))
+    parsed = parse_matches(daily.select("match_id", "v.*"), settings)
+    parsed.select(*MERGED_COLUMNS).write.mode("append").parquet(f"{table}/days")
+
 
-    With days_per_batch > 1 a backlog is merged several days at a time; the
-    table after each batch equals merging those days one by one, since the
-    latest fetch of a match wins either way.
-    """
-    days = pending_days(raw, last_merged_day(spark, table))
-    batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    for batch in batches:
-        rows = raw.filter(fetched_between(batch[0], batch[-1]))
-        upsert(spark, table, merged_rows(rows, settings), "match_id", "fetched_at", buckets,
-               partition_by=("season_start",))
-        record_day(spark, table, batch[-1])
-    return len(batches)
+def merge_days(spark: SparkSession, raw: DataFrame, table: str, settings: RunSettings) -> int:
+    """Merge every pending fetch day into `table`; returns the number of days."""
+    after = last_merged_day(spark, table)
+    days = pending_days(raw, after)
+    if days:
+        write_days(raw.filter(fetched_between(days[0], days[-1])), table, settings)
+        record_day(spark, table, days[-1])
+    elif after is None:
+        write_days(raw.limit(0), table, settings)
+    return len(days)
 
 
 def read_match_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET).select(*MERGED_COLUMNS)
+    """One row per match_id: the latest over all merged days."""
+    stored = spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/days")
+    return latest_versions(stored, MERGED_COLUMNS).select(*MERGED_COLUMNS)

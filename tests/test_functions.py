@@ -3,15 +3,16 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchcast.functions.outcomes import (favourite, likely_outcome, likely_scoreline,
                                           outcome_probabilities)
-from matchcast.functions.parsing import goals_from_score, kickoff_from_date
+from matchcast.functions.parsing import goals_from_score, kickoff_from_date, utc_day
 from matchcast.functions.payloads import payload_is_valid
 from matchcast.functions.season import (season_code, season_label, season_start_from_code,
                                         season_start_from_time)
-from matchcast.functions.text import date_range_label, fixed
+from matchcast.functions.text import date_range_label, fixed, match_card_date
 
 
 def test_score_parsing(spark):
@@ -114,3 +115,15 @@ def test_text_helpers(spark):
                                        date_range_label(F.col("a"), F.col("b"))).collect()]
     assert got == [("0.3", "0", "Saturday, 13 February 2027"), ("1234.2", "1234", "05 Feb - 07 Feb 2027"),
                    ("2.5", "2", None)]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_days_do_not_depend_on_the_session_time_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        kickoff = kickoff_from_date(F.lit("2026-08-01"))
+        row = spark.range(1).select(utc_day(kickoff).cast("string"), season_start_from_time(kickoff),
+                                    match_card_date(kickoff)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(row) == ("2026-08-01", 2026, "Sat, 01 Aug 2026 - 00:00")

@@ -11,6 +11,7 @@ from matchcast import entrypoints
 from matchcast.plans import merge
 from matchcast.settings import RunSettings
 from matchcast.sources.tables import read_schedule
+from matchcast.sources.upsert import upsert
 from matchcast.streaming import feed, jobs
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -87,18 +88,17 @@ def test_daily_merge_matches_latest_versions_and_reruns_harmlessly(spark, scratc
     s = RunSettings()
     raw = read_schedule(spark, data_dir("odd"))
     table = os.path.join(scratch, "matches")
-    batches = merge.merge_days(spark, raw, table, s, buckets=8, days_per_batch=90)
-    assert batches > 1
+    half = raw.select(F.percentile_approx(F.unix_seconds("fetched_at"), 0.5)).first()[0] // 86400 * 86400
+    assert merge.merge_days(spark, raw.filter(F.unix_seconds("fetched_at") < half), table, s) > 1
+    assert merge.merge_days(spark, raw, table, s) > 1
     got = merge.read_match_table(spark, table)
     from matchcast.operators.matches import current_matches
     expected = current_matches(raw, s, ("notes", "fetched_at")).select(*merge.MERGED_COLUMNS)
     cols = list(merge.MERGED_COLUMNS)
     assert_same(got.toPandas(), expected.toPandas(), cols)
-    assert merge.merge_days(spark, raw, table, s, buckets=8) == 0
+    assert merge.merge_days(spark, raw, table, s) == 0
     first_day = raw.select(F.min(F.to_date("fetched_at"))).first()[0]
-    from matchcast.sources.upsert import upsert
-    again = merge.merged_rows(raw.filter(F.to_date("fetched_at") == F.lit(first_day)), s)
-    upsert(spark, table, again, "match_id", "fetched_at", 8, partition_by=("season_start",))
+    merge.write_days(raw.filter(F.to_date("fetched_at") == F.lit(first_day)), table, s)
     assert_same(merge.read_match_table(spark, table).toPandas(), expected.toPandas(), cols)
 
 
@@ -117,3 +117,25 @@ def test_score_fixtures_stream_resumes_to_batch_scores(spark, scratch):
     got = spark.read.parquet(path).select(*cols)
     expected = goal_models.predict_goals(model, fixtures_of(matches)).select(*cols)
     assert_same(got.toPandas(), expected.toPandas(), cols)
+
+
+def test_a_corrected_season_leaves_one_row(spark, scratch):
+    """Rows made up for the test: one match lands twice, the second time in another season."""
+    raw = spark.sql("""select * from values
+        (1L, 2526, timestamp'2026-08-01 10:00:00'), (1L, 2627, timestamp'2026-08-02 10:00:00'),
+        (2L, 2526, timestamp'2026-08-01 10:00:00') as t(match_id, season, fetched_at)""")
+    full = raw.selectExpr("*", "'A' as league", "'2026-07-30' as date", "'1–0' as score", "'x' as home_team",
+                          "'y' as away_team", "1D as home_xg", "1D as away_xg", "'' as notes")
+    table = f"{scratch}/merged"
+    merge.merge_days(spark, full, table, RunSettings())
+    expected = [(1, 2026), (2, 2025)]
+    got = merge.read_match_table(spark, table).select("match_id", "season_start").collect()
+    assert sorted(map(tuple, got)) == expected
+
+    keyed = f"{scratch}/keyed"
+    rows = full.selectExpr("match_id", "2000 + season div 100 as season_start", "fetched_at")
+    for day in ("2026-08-01", "2026-08-02"):
+        upsert(spark, keyed, rows.filter(F.to_date("fetched_at") == day), "match_id", "fetched_at", 2,
+               partition_by=("season_start",))
+    got = spark.read.parquet(keyed).select("match_id", "season_start").collect()
+    assert sorted(map(tuple, got)) == expected
