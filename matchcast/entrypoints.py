@@ -188,6 +188,12 @@ def exact_score_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
                                    _log(spark, base_dir))
 
 
+def outcome_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    matches = _matches(spark, base_dir, _settings(spark))
+    picks = pr.pre_match_predictions(m.results_of(matches), _log(spark, base_dir))
+    return ev.outcome_calibration(matches, picks)
+
+
 def pre_match_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     matches = _matches(spark, base_dir, _settings(spark))
     picks = pr.pre_match_predictions(m.results_of(matches), _log(spark, base_dir))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast.functions.parsing import goals_from_score
+from matchcast.operators.evaluation import outcome_calibration
 from matchcast.operators.gameweeks import override_days
 from matchcast.plans import nightly
 from matchcast.settings import RunSettings
@@ -55,3 +56,16 @@ def test_reversed_ranges_and_trailing_newlines(spark):
     scores = spark.createDataFrame([("2–1\n",), ("2–1",)], "score string")
     home, away = goals_from_score(F.col("score"))
     assert [tuple(r) for r in scores.select(home, away).collect()] == [(2, None), (2, 1)]
+
+
+def test_calibration_by_margin(spark):
+    played = spark.createDataFrame([(1, 2, 0, True), (2, 0, 1, True), (3, 1, 1, True), (4, 0, 3, True)],
+                                   "match_id long, home_goals int, away_goals int, is_result boolean")
+    predicted = spark.createDataFrame([(1, "a", 2.0, 1.0), (2, "a", 2.0, 1.0), (3, "a", 1.0, 0.5), (4, "a", 0.0, 9.0)],
+                                      "match_id long, model_tag string, ph double, pa double")
+    found = {r.margin: r for r in outcome_calibration(played, predicted).collect()}
+    assert {m: r.n for m, r in found.items()} == {1: 2, 0: 1, -4: 1}
+    assert (found[1].actual_home, found[1].actual_draw, found[1].actual_away) == (0.5, 0.0, 0.5)
+    # A goal ahead: 0.7, 0.225 and 0.075; one home win, one away win.
+    one = (0.3 ** 2 + 0.225 ** 2 + 0.075 ** 2 + 0.7 ** 2 + 0.225 ** 2 + 0.925 ** 2) / 2
+    assert found[1].brier == pytest.approx(one)
