@@ -1,11 +1,16 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one for each block of the page (paragraph, heading,
-list item, cell). A line weighs as much as its text is long; lines of menus,
-adverts, forms and other parts that are not the article weigh nothing, nor do
-lines outside the element that a page declares as its article. Where the
-weight within a sliding window of lines surges, main text starts; where it dives,
-main text ends. Lines between a surge and its dive are kept, short ones too.
+list item, cell). A line weighs as much as its text outside links is long; lines of
+menus, adverts, forms and other parts that are not the article weigh nothing.
+Main text starts where the weight within a sliding window of lines rises from
+nothing to its first surge, and ends where it dives to nothing after the last one.
+All lines of the article between the two are kept, short ones and lists of links too;
+lists of links before and after them count as menus. Pages of short lines only, such as
+verse, have no surge and keep every line from the first weight to the last.
+
+A page that declares an element as its article needs no such search: the lines in that
+element are its main text.
 
 Null, empty and text-free pages give an empty text.
 """
@@ -40,6 +45,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z) | <!\[CDATA\[.*?(?:\]\]>|\Z) | <[!?][^>]*
     | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+WORD = re.compile(r"\w")
 WINDOW = 3
 SURGE = 80
 
@@ -53,20 +59,35 @@ def _beside(tag: str, attributes: str, declared: int) -> bool:
                for word in re.split(r"[^a-z]+", "".join(filter(None, found.groups())).lower()))
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
-    """The page's lines with whether each may be main text; whether it declares an article."""
-    lines: list[tuple[str, bool, int]] = []
+def _line(text: list[str]) -> str:
+    return " ".join(html.unescape("".join(text)).split())
+
+
+def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
+    """The page's lines with whether each may be main text, and its weight; whether it declares an article."""
+    lines: list[tuple[str, bool, int, int]] = []
     text: list[str] = []
+    linked: list[int] = []  # places in `text` that are in a link
+    in_link = False
     declared = depth = 0  # open article elements; open elements named `beside`
     beside, any_declared, at = "", False, 0
 
     def end_line() -> None:
-        line = " ".join(html.unescape("".join(text)).split())
-        text.clear()
+        line = _line(text)
         if line:
-            lines.append((line, not beside, declared))
+            weight = len(line)
+            if linked:
+                for i in linked:
+                    text[i] = " "
+                own = _line(text)
+                weight = len(own) if WORD.search(own) else 0
+            lines.append((line, not beside, 0 if beside else weight, declared))
+        text.clear()
+        linked.clear()
 
     for found in TAG.finditer(page):
+        if in_link:
+            linked.append(len(text))
         text.append(page[at:found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
@@ -75,8 +96,11 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
         closing = found[2] == "/"
         if tag == "br":
             text.append(" ")
+        if tag == "a":
+            in_link = not closing and "href" in found[4].lower()
         if tag in BLOCKS or tag in BESIDE:
             end_line()
+            in_link = False  # a link left open must not swallow the rest of the page
         if beside in ENDED_BY_BLOCKS and tag in BLOCKS or tag in DECLARED and not closing:
             # An article starts, or a paragraph ends without saying so.
             beside = ""
@@ -93,19 +117,23 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool]], bool]:
             beside, depth = tag, 1
     text.append(page[at:])
     end_line()
-    return [(line, good and (inside > 0 or not any_declared)) for line, good, inside in lines], any_declared
+    return [(line, good and (inside > 0 or not any_declared), weight) for line, good, weight, inside in lines], any_declared
 
 
 def main_text(page: str) -> str:
     lines, declared = page_lines(page)
-    weights = [len(line) if good else 0 for line, good in lines]
-    surge = 1 if declared else min(SURGE, max(1, sum(weights)))
-    kept = [False] * len(lines)
-    for start in range(len(lines)):
-        if sum(weights[start:start + WINDOW]) >= surge:
-            for i in range(start, min(start + WINDOW, len(lines))):
-                kept[i] = weights[i] > 0
-    return "\n\n".join(line for (line, _), keep in zip(lines, kept) if keep)
+    if lines and not declared:
+        weights = [weight for _, _, weight in lines]
+        levels = [sum(weights[i:i + WINDOW]) for i in range(len(lines))]
+        surge = SURGE if max(levels) >= SURGE else min(1, max(levels))
+        surges = [i for i, level in enumerate(levels) if level >= surge]
+        start, end = surges[0], surges[-1]
+        while start > 0 and levels[start - 1]:
+            start -= 1
+        while end + 1 < len(levels) and levels[end + 1]:
+            end += 1
+        lines = lines[start:end + WINDOW]
+    return "\n\n".join(line for line, good, _ in lines if good)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

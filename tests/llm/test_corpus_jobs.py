@@ -181,6 +181,20 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert found[1].n_chars == len(main_text(page)) and found[2].text == "" == found[None].text
 
 
+def test_main_text_keeps_runs_of_short_lines():
+    long = ("word " * 30).strip()
+    items = [f"List item no. {i}" for i in range(7)]
+    short = "".join(f"<li>{i}</li>" for i in items)
+    menu = "".join(f'<li><a href="/{i}">Menu {i}</a></li>' for i in range(9))
+    for parts in ([long, *items, long], [*items, long], [long, *items], items):
+        body = "".join(f"<p>{long}</p>" if part == long else f"<li>{part}</li>" for part in parts)
+        assert main_text(f"<body><div>{body}</div></body>") == "\n\n".join(parts)
+    links = main_text(f"<body><p>{long}</p><ul>{menu}</ul><p>{long}</p>")
+    assert all(f"Menu {i}" in links for i in range(9))
+    around = main_text(f"<body><ul>{menu}</ul><p>{long}</p><ul>{short}</ul><p>{long}</p><ul>{menu}</ul>")
+    assert all(item in around for item in items) and "Menu 4" not in around
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 20))
