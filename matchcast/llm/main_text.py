@@ -9,6 +9,11 @@ All lines of the article between the two are kept, short ones and lists of links
 lists of links before and after them count as menus. Pages of short lines only, such as
 verse, have no surge and keep every line from the first weight to the last.
 
+Names of elements can mislead: a form may span the page, and a wrapper may be called
+`sidebar`. So a part that could be a wrapper counts as article if it holds most of the
+text of the page, or of the article around it. Comments, adverts, menus and the like
+can be longer than the article; they count only if there is hardly any other text.
+
 A page that declares an element as its article needs no such search: the lines in that
 element are its main text.
 
@@ -19,14 +24,16 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements that break a line, elements whose content is not prose, and words in class,
-# id or role attributes that mark parts beside the article.
+# Elements that break a line, elements beside the article, and names in class, id or role
+# attributes that mark such parts, alone or together with words for a place or a shape.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre
     section summary table tbody td tfoot th thead tr ul""".split())
@@ -36,6 +43,12 @@ MARKED = frozenset("""ad ads advert advertisement adverts banner breadcrumb brea
     cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices
     popup promo promoted related replies share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split())
+SHAPES = frozenset("""area bar block bottom box button buttons container inner item items left link links list
+    main outer page post posts primary region right row secondary section site top wrap wrapper""".split())
+# Of these, elements that never hold the article, and those that may be wrapped around it.
+NEVER = frozenset("button head iframe noscript object select svg template".split())
+WRAPPERS = frozenset("""banner disclaimer fieldset form header masthead modal newsletter notice notices popup share
+    sharing sidebar signup social subscribe toolbar widget""".split())
 DECLARED = frozenset(["article", "main"])
 ENDED_BY_BLOCKS = frozenset(["p", "li", "dt", "dd", "option"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,13 +63,60 @@ WINDOW = 3
 SURGE = 80
 
 
-def _beside(tag: str, attributes: str, declared: int) -> bool:
+@dataclass(eq=False)
+class Part:
+    """An element whose name says that it is beside the article."""
+
+    tag: str
+    wraps: bool  # it may be wrapped around the article
+    around: Part | None
+    article: int  # number of the declared article it is in
+    place: int = 0  # among the open parts
+    level: int = 0  # open elements of its tag, itself included
+    size: int = 0  # weight of the lines in it
+    left_out: bool = True
+
+    def __post_init__(self) -> None:
+        self.never = self.tag in NEVER or (self.around is not None and self.around.never)
+        self.apart = not self.wraps or (self.around is not None and self.around.apart)
+
+
+def _marks(tag: str, attributes: str, declared: int) -> set[str]:
+    """What names an element as beside the article; empty if nothing does."""
     if tag in BESIDE or (tag == "header" and not declared):
-        return True
+        return {tag}
     if not attributes or tag in ("html", "body") or tag in DECLARED:
-        return False
-    return any(word in MARKED for found in NAMES.finditer(attributes)
-               for word in re.split(r"[^a-z]+", "".join(filter(None, found.groups())).lower()))
+        return set()
+    marks: set[str] = set()
+    for found in NAMES.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if words <= MARKED | SHAPES:
+                marks |= words & MARKED
+    return marks
+
+
+def _leave_out(parts: list[Part], lines: list[tuple[str, int, Part | None, int]]) -> None:
+    """Settle which parts are left out, by how much of the text around them they hold."""
+    every, core = Counter(), Counter()  # weight by article, and that outside of comments and the like
+    for _, weight, part, article in lines:
+        every[article] += weight
+        core[article] += 0 if part and part.apart else weight
+    bare = {article for article in every if core[article] < SURGE <= every[article]}
+    for _, weight, part, article in lines:
+        if part and article == part.article and (article in bare or not part.apart):
+            part.size += weight
+    for part in reversed(parts):
+        if part.around:
+            part.around.size += part.size
+    for part in parts:
+        total = every if part.article in bare else core
+        if part.never or part.around and part.around.left_out:
+            continue
+        if part.wraps:
+            part.left_out = 2 * part.size <= total[part.article]
+        else:
+            part.left_out = part.article not in bare
 
 
 def _line(text: list[str]) -> str:
@@ -65,12 +125,15 @@ def _line(text: list[str]) -> str:
 
 def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
     """The page's lines with whether each may be main text, and its weight; whether it declares an article."""
-    lines: list[tuple[str, bool, int, int]] = []
+    lines: list[tuple[str, int, Part | None, int]] = []
     text: list[str] = []
     linked: list[int] = []  # places in `text` that are in a link
     in_link = False
-    declared = depth = 0  # open article elements; open elements named `beside`
-    beside, any_declared, at = "", False, 0
+    parts: list[Part] = []
+    inside: list[Part] = []  # open parts, outermost first
+    by_tag: dict[str, list[Part]] = defaultdict(list)  # the same by tag
+    opened: Counter[str] = Counter()
+    declared = articles = at = 0  # open article elements; outermost ones so far
 
     def end_line() -> None:
         line = _line(text)
@@ -81,10 +144,15 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
                     text[i] = " "
                 own = _line(text)
                 weight = len(own) if WORD.search(own) else 0
-            lines.append((line, not beside, 0 if beside else weight, declared))
+            part = inside[-1] if inside else None
+            lines.append((line, 0 if part and part.never else weight, part, articles if declared else 0))
         text.clear()
         linked.clear()
 
+    def leave(place: int) -> None:
+        while len(inside) > place:
+            by_tag[inside.pop().tag].pop()
+
     for found in TAG.finditer(page):
         if in_link:
             linked.append(len(text))
@@ -101,23 +169,34 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
         if tag in BLOCKS or tag in BESIDE:
             end_line()
             in_link = False  # a link left open must not swallow the rest of the page
-        if beside in ENDED_BY_BLOCKS and tag in BLOCKS or tag in DECLARED and not closing:
-            # An article starts, or a paragraph ends without saying so.
-            beside = ""
+            if inside and tag in BLOCKS and inside[-1].tag in ENDED_BY_BLOCKS:
+                leave(len(inside) - 1)  # a paragraph ends without saying so
         if tag in DECLARED:
+            if not closing or declared:
+                leave(0)
+            articles += not closing and not declared
             declared = max(0, declared + (-1 if closing else 1))
-            any_declared = True
-        elif beside:
-            depth += (tag == beside) * (-1 if closing else 1)
-            if not depth:
+        elif closing:
+            opened[tag] = max(0, opened[tag] - 1)
+            if by_tag[tag] and by_tag[tag][-1].level > opened[tag]:
                 end_line()
-                beside = ""
-        elif not closing and tag not in VOID and _beside(tag, found[4], declared):
-            end_line()
-            beside, depth = tag, 1
+                leave(by_tag[tag][-1].place)
+        elif tag not in VOID:
+            opened[tag] += 1
+            if marks := _marks(tag, found[4], declared):
+                end_line()
+                part = Part(tag, marks <= WRAPPERS, inside[-1] if inside else None, articles if declared else 0,
+                            len(inside), opened[tag])
+                for known in (parts, inside, by_tag[tag]):
+                    known.append(part)
     text.append(page[at:])
     end_line()
-    return [(line, good and (inside > 0 or not any_declared), weight) for line, good, weight, inside in lines], any_declared
+    _leave_out(parts, lines)
+    result = []
+    for line, weight, part, article in lines:
+        good = not (part and part.left_out) and (article > 0 or not articles)
+        result.append((line, good, weight if good else 0))
+    return result, articles > 0
 
 
 def main_text(page: str) -> str:

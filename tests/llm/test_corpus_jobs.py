@@ -195,6 +195,20 @@ def test_main_text_keeps_runs_of_short_lines():
     assert all(item in around for item in items) and "Menu 4" not in around
 
 
+def test_main_text_keeps_wrappers_whatever_their_name():
+    long = ("word " * 30).strip()
+    text = f"<p>{long}</p><p>Short.</p><p>{long}</p>"
+    expected = f"{long}\n\nShort.\n\n{long}"
+    beside = '<div class="site-footer">Imprint</div><nav><a href="/">Home</a></nav><div class="sidebar">Also</div>'
+    for wrapper in ("<form>", '<div class="has-sidebar">', '<div class="sidebar">', '<div class="content no-sidebar">'):
+        wrapped = f"{wrapper}{text}{beside}</{wrapper[1:].split()[0].strip('>')}>"
+        assert main_text(f"<body>{wrapped}</body>") == expected
+        assert main_text(f"<body><p>Outside</p><article>{wrapped}</article></body>") == expected
+    comments = f'<div id="comments"><p>{long * 9}</p></div>'
+    assert main_text(f"<body><form>{text}</form>{comments}</body>") == expected
+    assert main_text(f"<body>{comments}</body>") == long * 9
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 20))
