@@ -9,6 +9,9 @@ Four kinds of evidence about a text multiply into one posterior over languages:
 - the host: how often its other texts are in each language, smoothed towards its
   domain and that towards all texts, so a host with few texts follows its domain.
 
+Every declared language is learned, however many there are: frequencies, posteriors and
+host counts hold only the sequences and languages that occur in them.
+
 Host counts are sums of posteriors, taken by grouped aggregation over narrow rows; the
 texts themselves are never shuffled. A text with no letters at all, null or empty, gets no
 language and probability 0; other texts get their likeliest one. Rows that repeat an
@@ -34,6 +37,8 @@ BUCKETS = 1 << 15
 # Chance that a declaration or an address names the true language.
 DECLARED_RIGHT, ADDRESS_RIGHT = 0.9, 0.8
 SMOOTHING = 10.0  # texts that a host or domain needs to count as much as what is above it
+NO_CHANCE = 92.0  # no host makes up for text evidence that is e**92 times weaker than the best
+HELD = 256  # languages that a task counts at a time
 SURE_AFTER = 200.0  # sequences of a text are not independent; longer texts add no more certainty
 MARKUP = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?\s*([a-zA-Z]{2,3})\b""", re.I)
 # Top-level domains of countries with one main language of another code.
@@ -54,19 +59,31 @@ def sequences(text: bytes) -> np.ndarray:
 
 @dataclass
 class TextModel:
-    """Logarithms of sequence frequencies: one row for each bucket, one column for each language."""
+    """Logarithms of sequence frequencies.
+
+    `unseen` has each language's value for sequences that it lacks. `gains` has what the others
+    have above that, bucket by bucket: those of bucket b are at starts[b]:starts[b + 1], and
+    `owners` has their languages.
+    """
 
     languages: list[str]
-    logs: np.ndarray
+    unseen: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    gains: np.ndarray
 
-    def evidence(self, text: bytes) -> tuple[list[float] | None, float]:
+    def evidence(self, text: bytes) -> tuple[np.ndarray | None, float]:
         """Log-likelihood by language, and the best language's gain over even frequencies."""
         found = sequences(text)
         if not len(found):
             return None, 0.0
-        sums = np.bincount(found, minlength=BUCKETS) @ self.logs if len(found) > BUCKETS else self.logs[found].sum(axis=0)
-        mean = sums / len(found)
-        return (mean * min(len(found), SURE_AFTER)).tolist(), float(mean.max() + np.log(BUCKETS))
+        times = np.bincount(found, minlength=BUCKETS)
+        used = np.flatnonzero(times)
+        starts, sizes = self.starts[used], self.starts[used + 1] - self.starts[used]
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        sums = np.bincount(self.owners[at], self.gains[at] * np.repeat(times[used], sizes), len(self.languages))
+        mean = self.unseen + sums / len(found)
+        return mean * min(len(found), SURE_AFTER), float(mean.max() + np.log(BUCKETS))
 
 
 def read_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -84,44 +101,48 @@ def read_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         run, "row_id bigint, text string, declared string, url string")
 
 
-def learn_languages(read: DataFrame, most_languages: int = 200) -> TextModel:
+def learn_languages(read: DataFrame) -> TextModel:
     """Sequence frequencies of every declared language, over all pages.
 
-    Tasks count within themselves; what is collected is bounded by buckets and languages.
+    Tasks count within themselves; what is collected is bounded by the sequences that each
+    language has.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for language, total in counts.items():
+                used = np.flatnonzero(total)
+                yield pa.record_batch([pa.array([language] * len(used), pa.string()), pa.array(used, pa.int64()),
+                                       pa.array(total[used])], names=["language", "bucket", "n"])
+            counts.clear()
+
         for batch in batches:
             for language, text in zip(batch.column("declared").to_pylist(), batch.column("text").to_pylist()):
+                if language not in counts and len(counts) == HELD:
+                    yield from counted()
                 total = counts.setdefault(language, np.zeros(BUCKETS, np.int64))
                 np.add.at(total, sequences(text.encode()), 1)
-        for language, total in counts.items():
-            used = np.flatnonzero(total)
-            yield pa.record_batch([pa.array([language] * len(used), pa.string()), pa.array(used, pa.int64()),
-                                   pa.array(total[used])], names=["language", "bucket", "n"])
+        yield from counted()
 
     declared = read.filter("declared is not null")
-    common = [r.declared for r in declared.groupBy("declared").count().orderBy(F.desc("count"), "declared")
-              .limit(most_languages).collect()]
-    counts = declared.filter(F.col("declared").isin(common)).select("declared", "text").mapInArrow(
-        run, "language string, bucket bigint, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    languages = sorted(common) or ["und"]
-    table = np.full((BUCKETS, len(languages)), 0.5)
-    for r in counts.collect():
-        table[r.bucket, languages.index(r.language)] += r.n
-    return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+    languages = sorted(r.declared for r in declared.select("declared").distinct().collect()) or ["und"]
+    counts = declared.select("declared", "text").mapInArrow(
+        run, "language string, bucket bigint, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    named = counts["language"].combine_chunks().dictionary_encode()
+    numbers = {language: i for i, language in enumerate(languages)}
+    owners = np.array([numbers[l] for l in named.dictionary.to_pylist()], np.int32)[named.indices.to_numpy()]
+    buckets, n = counts["bucket"].to_numpy(), counts["n"].to_numpy()
+    order = np.lexsort((owners, buckets))
+    totals = np.bincount(owners, n, len(languages)) + 0.5 * BUCKETS
+    return TextModel(languages, np.log(0.5 / totals), np.searchsorted(buckets[order], np.arange(BUCKETS + 1)),
+                     owners[order], np.log1p(2.0 * n[order]).astype(np.float32))
 
 
-def _vote(named: Column, languages: list[str], right: float) -> Column:
-    """Log-likelihoods of naming a language, for each true one; none if it names no known one."""
-    wrong = (1 - right) / max(1, len(languages) - 1)
-    each = F.array(*[F.log(F.when(named == l, right).otherwise(wrong)) for l in languages])
-    return F.when(named.isin(languages), each).otherwise(F.array(*[F.lit(0.0)] * len(languages)))
-
-
-def _softmax(logs: Column) -> Column:
-    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The lists of a column; empty ones for nulls."""
+    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
 def identify(texts: DataFrame, model: TextModel, least_fit: float = 0.0) -> DataFrame:
@@ -133,53 +154,80 @@ def identify(texts: DataFrame, model: TextModel, least_fit: float = 0.0) -> Data
     languages, size = model.languages, len(model.languages)
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Posteriors by text, markup and address, of the languages that have a chance."""
+        numbers = {language: i for i, language in enumerate(languages)}
+        votes = [np.log(right) - np.log((1 - right) / max(1, size - 1)) for right in (DECLARED_RIGHT, ADDRESS_RIGHT)]
         for batch in batches:
-            found = [shared.value.evidence(text) for text in batch.column("text").to_pylist()]
+            ats, owns, fits = [], [], []
+            for text, declared, segment, top in zip(*(batch.column(c).to_pylist() for c in ("text", "declared", "segment", "top"))):
+                logs, fit = shared.value.evidence(text)
+                fits.append(fit)
+                if logs is None:
+                    ats.append(None)
+                    owns.append(None)
+                    continue
+                for named, vote in zip((declared, segment if segment in numbers else COUNTRIES.get(top, top)), votes):
+                    if named in numbers:
+                        logs[numbers[named]] += vote
+                logs -= logs.max()
+                at = np.flatnonzero(logs > -NO_CHANCE)
+                own = np.exp(logs[at])
+                ats.append(at)
+                owns.append(own / own.sum())
             yield pa.record_batch(
-                [batch.column("row_id"), batch.column("declared"), batch.column("url"), batch.column("host"),
-                 pa.array([f[0] for f in found], pa.list_(pa.float64())), pa.array([f[1] for f in found], pa.float64())],
-                names=["row_id", "declared", "url", "host", "logs", "fit"])
-
-    scored = texts.select("row_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "declared", "url", "host").mapInArrow(
-        run, "row_id bigint, declared string, url string, host string, logs array<double>, fit double")
-    segment = F.lower(F.regexp_extract("url", r"^[a-z]+://[^/]+/([A-Za-z]{2})(?:[/?#]|$)", 1))
-    top = F.lower(F.regexp_extract("url", r"^[a-z]+://[^/:]+\.([A-Za-z]{2})(?:[:/?#]|$)", 1))
-    country = F.create_map(*[F.lit(x) for pair in COUNTRIES.items() for x in pair])
-    address = F.when(segment.isin(languages), segment).otherwise(F.coalesce(F.try_element_at(country, top), top))
-    votes = [_vote(F.coalesce("declared", F.lit("")), languages, DECLARED_RIGHT),
-             _vote(F.coalesce(address, F.lit("")), languages, ADDRESS_RIGHT)]
-    logs = F.col("logs")
-    for vote in votes:
-        logs = F.zip_with(logs, vote, lambda a, b: a + b)
-    domain = F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)
-    own = written(scored.select("row_id", "fit", F.coalesce("host", F.lit("")).alias("host"),
-                                F.coalesce(domain, F.lit("")).alias("domain"), _softmax(logs).alias("own")),
-                  "language_evidence")
-
-    def sums(*keys: str) -> DataFrame:
-        total = F.array(*[F.coalesce(F.sum(F.col("own")[i]), F.lit(0.0)) for i in range(size)])
-        return own.groupBy(*keys).agg(total.alias("_".join(["sum", *keys[-1:]])))
-
-    everywhere = sums().first()[0]
-    priors = own.join(sums("host"), "host").join(sums("domain"), "domain")
-
-    def smoothed(counts: Column, above: Column) -> Column:
-        """Shares among the other texts of the group, leaning on those above it."""
-        others = F.zip_with(counts, "own", lambda a, b: F.greatest(a - b, F.lit(0.0)))
-        total = F.aggregate(others, F.lit(0.0), lambda a, b: a + b)
-        return F.zip_with(others, above, lambda a, b: (a + SMOOTHING * b) / (total + SMOOTHING))
-
-    total = sum(everywhere) + size
-    overall = F.array(*[F.lit((n + 1) / total) for n in everywhere])
-    prior = smoothed(F.col("sum_host"), smoothed(F.col("sum_domain"), overall))
-    posterior = _softmax(F.zip_with("own", prior, lambda a, b: F.log(F.greatest(a, F.lit(1e-300))) + F.log(b)))
-    fused = priors.select("row_id", "fit", posterior.alias("posterior"))
-    best = F.array_max("posterior")
-    names = F.array(*map(F.lit, languages))
-    language = F.when(best.isNotNull(), F.get(names, F.array_position("posterior", best).cast("int") - 1))
-    return fused.select("row_id", language.alias("language"), F.coalesce(best, F.lit(0.0)).alias("probability"), "fit",
-                        (language.isNotNull() & (F.col("fit") > least_fit)).alias("accepted"))
+                [batch.column("row_id"), batch.column("host"), pa.array(fits, pa.float64()),
+                 pa.array(ats, pa.list_(pa.int32())), pa.array(owns, pa.list_(pa.float64()))],
+                names=["row_id", "host", "fit", "at", "own"])
+
+    scored = texts.select(
+        "row_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), "declared", F.coalesce("host", F.lit("")).alias("host"),
+        F.lower(F.regexp_extract("url", r"^[a-z]+://[^/]+/([A-Za-z]{2})(?:[/?#]|$)", 1)).alias("segment"),
+        F.lower(F.regexp_extract("url", r"^[a-z]+://[^/:]+\.([A-Za-z]{2})(?:[:/?#]|$)", 1)).alias("top")).mapInArrow(
+        score, "row_id bigint, host string, fit double, at array<int>, own array<double>")
+    own = written(scored.withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1)), "language_evidence")
+    by_host = own.select("host", "domain", F.explode(F.arrays_zip("at", "own")).alias("x")).groupBy(
+        "host", "domain", F.col("x.at").alias("at")).agg(F.sum("x.own").alias("n"))
+    by_host = written(by_host, "language_hosts")
+
+    def sums(key: str) -> DataFrame:
+        """For each host or domain, the languages of its texts and how many are in each."""
+        found = by_host.groupBy(key, "at").agg(F.sum("n").alias("n")).groupBy(key).agg(
+            F.collect_list(F.struct("at", "n")).alias("x"))
+        return found.select(key, F.col("x.at").alias(f"{key}_at"), F.col("x.n").alias(f"{key}_n"))
+
+    everywhere = np.ones(size)
+    for r in by_host.groupBy("at").agg(F.sum("n").alias("n")).collect():
+        everywhere[r["at"]] += r["n"]
+    overall = everywhere / everywhere.sum()
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Weigh each text's own posterior by shares among the other texts of its host and domain."""
+        for batch in batches:
+            found, chances = [], []
+            for at, own, *groups in zip(*(_lists(batch.column(c)) for c in (
+                    "at", "own", "domain_at", "domain_n", "host_at", "host_n"))):
+                if not len(at):
+                    found.append(None)
+                    chances.append(0.0)
+                    continue
+                prior = overall[at]
+                for group_at, n in (groups[:2], groups[2:]):
+                    counts = np.zeros(size)
+                    counts[group_at] = n
+                    counts[at] = np.maximum(counts[at] - own, 0.0)
+                    prior = (counts[at] + SMOOTHING * prior) / (counts.sum() + SMOOTHING)
+                fused = own * prior
+                best = int(fused.argmax())
+                found.append(languages[at[best]])
+                chances.append(float(fused[best] / fused.sum()))
+            yield pa.record_batch([batch.column("row_id"), pa.array(found, pa.string()), pa.array(chances, pa.float64()),
+                                   batch.column("fit")], names=["row_id", "language", "probability", "fit"])
+
+    fused = own.join(sums("host"), "host", "left").join(sums("domain"), "domain", "left").select(
+        "row_id", "fit", "at", "own", "domain_at", "domain_n", "host_at", "host_n").mapInArrow(
+        fuse, "row_id bigint, language string, probability double, fit double")
+    return fused.withColumn("accepted", F.col("language").isNotNull() & (F.col("fit") > least_fit))
 
 
 def host_of(url: Column) -> Column:

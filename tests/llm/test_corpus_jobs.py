@@ -254,3 +254,19 @@ def test_languages_on_documents_of_known_language(spark):
     found = {r.row_id: r for r in identify(odd, model).collect()}
     assert found[1].language is None and not found[1].accepted and found[2].language is None
     assert len(found) == 3
+
+
+def test_every_declared_language_is_learned(spark):
+    """300 languages made up for the test, each with words of its own."""
+    rng = random.Random(7)
+    codes = [a + b + "x" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno"]
+    words = {code: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)] for code in codes}
+    read = spark.createDataFrame([(i, " ".join(words[c] * 20), c) for i, c in enumerate(codes)],
+                                 "row_id bigint, text string, declared string").repartition(2)
+    model = learn_languages(read)
+    assert model.languages == codes
+    texts = spark.createDataFrame([(i, " ".join(rng.choices(words[c], k=30))) for i, c in enumerate(codes)],
+                                  "row_id bigint, text string").selectExpr(
+        "*", "string(null) declared", "string(null) url", "string(null) host")
+    found = {r.row_id: r for r in identify(texts, model).collect()}
+    assert all(found[i].language == c and found[i].accepted for i, c in enumerate(codes))
