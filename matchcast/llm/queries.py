@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.llm.collocations import mine_phrases
 from matchcast.llm.exact_dedup import exact_duplicates
 from matchcast.llm.language import host_of, identify, learn_languages, read_pages
 from matchcast.llm.line_dedup import drop_shared_lines
 from matchcast.llm.main_text import extract_main_text
 from matchcast.llm.mixture import taken_words
 from matchcast.llm.near_dedup import near_duplicates
+from matchcast.llm.packing import pack_documents
 from matchcast.llm.piece_encoding import encode_pieces
 from matchcast.llm.quality import score_quality, train
 from matchcast.llm.tables import documents, identified, tokenizer_file, written
 from matchcast.llm.token_counts import count_tokens
+from matchcast.llm.vector_clusters import cluster_vectors
 from matchcast.llm.vector_dedup import vector_duplicates
 
 
@@ -80,6 +83,24 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
         found.withColumnRenamed("row_id", "page_id").withColumn("doc_id", F.lit(None).cast("bigint")))
 
 
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance, and a digest of the cluster's centroid."""
+    found = cluster_vectors(documents(spark, base_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(documents(spark, base_dir))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096."""
+    packed = pack_documents(documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
 def document_texts(docs: DataFrame) -> DataFrame:
     """Documents as texts to identify: no markup or address, the source as host."""
     return identified(docs, host="source").select(
