@@ -8,9 +8,9 @@ are dealt to merging tasks of bounded size, which lay their pieces end to end. W
 there is cut into sequences whose lengths are powers of two. So no sequence needs padding, and
 each sequence cuts at most one document.
 
-Tokens come from a tokenizer that never merges across white space: every word is encoded
-once and then taken from a cache that the worker keeps, bounded in bytes. Words over 64 bytes
-(texts without spaces) are not kept.
+The tokenizer must lower-case texts, drop white space and keep letters apart from punctuation.
+So every word is encoded once and then taken from a cache that the worker keeps, bounded in
+bytes. Words over 64 bytes (texts without spaces) are not kept.
 
 A null or empty text has the end token alone. Rows with equal ids or texts are packed as
 documents of their own. Other columns are ignored. Packed partitions are written to the
@@ -20,10 +20,10 @@ shared folder before merging, so a lost executor never changes a sequence.
 from __future__ import annotations
 
 import math
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -37,27 +37,42 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens big
 
 
 class WordIds(dict):
-    """Token ids of words, both as bytes; ids are little-endian and unsigned."""
+    """Token ids of words, both as bytes; ids are little-endian and unsigned.
 
-    def __init__(self, tokenizer_json: str, most_bytes: int = 64 << 20) -> None:
+    Recent words are kept in two generations; the older one goes when the younger is full.
+    """
+
+    def __init__(self, tokenizer_json: str, most_bytes: int = 192 << 20) -> None:
         super().__init__()
         self.tokenizer_json, self.most_bytes = tokenizer_json, most_bytes
-        self.used, self.tokenizer = 0, None
+        self.used, self.older, self.tokenizer = 0, {}, None
 
     def __reduce__(self):
         return WordIds, (self.tokenizer_json, self.most_bytes)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encode(self, word: bytes) -> bytes:
         if self.tokenizer is None:
             from tokenizers import Tokenizer
 
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        core = word.rstrip(b".,;:!?")
+        if not core.isalpha():
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        elif core != word:
+            return self[core] + self[word[len(core):]]
+        else:  # ASCII letters are one pre-token; only the merges are left to do
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode(word)
         if len(word) <= LONGEST_KEPT:
             self.used += len(word) + len(ids) + 150  # and the two objects
-            if self.used > self.most_bytes:
+            if self.used > self.most_bytes // 2:
+                self.older, self.used = dict(self), 0
                 self.clear()
-                self.used = 0
             self[word] = ids
         return ids
 
