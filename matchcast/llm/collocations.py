@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 
 from matchcast.llm.tables import written
 
-BLOCK = 1 << 22  # bytes of text handled at once
+BLOCK = 1 << 20  # bytes of text handled at once
+EVENTS = 1 << 21  # followers gathered before equal ones are merged
 TRIE_BYTES = 16 << 20  # bytes of the phrases in one trie
 PIECE_END = rb"[.,;:!?\n-\r]"
 BLANK, BREAK = 0x20, 0x0A
@@ -244,7 +245,7 @@ def _counted(texts: DataFrame, keys: list[bytes], n: int, min_count: int, last:
                     at = np.flatnonzero((found[:-n] >= 0) & (words.pieces[:-n] == words.pieces[n:]))
                     codes.append(found[at] << CODE_BITS | word_codes(words)[at + n])
                     waiting += len(at)
-                if waiting > BLOCK:
+                if waiting > EVENTS:
                     yield events(*np.unique(np.concatenate(codes), return_counts=True))
                     codes, waiting = [], 0
         if codes:

@@ -20,6 +20,7 @@ shared folder before merging, so a lost executor never changes a sequence.
 from __future__ import annotations
 
 import math
+import re
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -33,6 +34,12 @@ from matchcast.llm.tables import written
 
 WIDTH = 4  # bytes of an id
 LONGEST_KEPT = 64
+# A single mark behind a letter is a pre-token of its own; set apart, it leaves fewer different words.
+MARK = re.compile(rb"[.,;:!?](?<=[A-Za-z].)(?=[ \n])")
+WESTERN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level tokenizers write bytes as characters: printable ones as they are, the rest from U+0100 on.
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(HIDDEN)}
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -55,15 +62,20 @@ class WordIds(dict):
             from tokenizers import Tokenizer
 
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
-        core = word.rstrip(b".,;:!?")
-        if not core.isalpha():
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        elif core != word:
-            return self[core] + self[word[len(core):]]
-        else:  # ASCII letters are one pre-token; only the merges are left to do
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        text = word.decode()
+        # Letters alone are one pre-token, of which only the merges are left to do.
+        if word.isalpha():
+            ids = [token.id for token in self.tokenizer.model.tokenize(text.lower())]
+        elif WESTERN.fullmatch(text):
+            characters = text.lower().encode().decode("latin-1").translate(CHARACTERS)
+            ids = [token.id for token in self.tokenizer.model.tokenize(characters)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def of(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, MARK.sub(rb" \g<0>", text).split()))
+
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
@@ -176,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         def closed() -> Iterator[list]:
             for batch in batches:
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                    ids = b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + end
+                    ids = words.of(text.as_py() or b"") + end
                     yield from windows.add(doc_id, ids)
 
         yield from _rows(numbered(closed(), 0))

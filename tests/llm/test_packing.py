@@ -15,7 +15,8 @@ COLUMNS = "doc_id bigint, text string, ids string, start string, sequence_id str
 def rows():
     rng = random.Random(3)
     odd = ["don't", "ÉTÉ", "İstanbul", "é", "́x", "漢字かな", "🎉", "<|endoftext|>", "a b", "x y", "12,5",
-           "\x1c", "​", "ΣΑΣ", "ﬁ", "x" * 70]
+           "\x1c", "​", "ΣΑΣ", "ﬁ", "x" * 70,
+           "Straße,", "déjà.", "Ÿ", "a..", "a.,", "…,", "é!", "<|endoftext|>.", "H̱a", "ß;x", "N.", ".", "'s,", "x's."]
     texts = [" ".join(rng.choices(odd + ["word", "The", "of"], k=rng.choice((1, 5, 40, 200)))) for _ in range(150)]
     texts += [None, "", " \t\r\n\v\f ", "long " * 9000, "漢" * 900, texts[0]]
     found = [(i, t, "x", "y", "z") for i, t in enumerate(texts)]
