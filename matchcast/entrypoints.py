@@ -21,8 +21,10 @@ from matchcast.operators import matches as m
 from matchcast.operators import predictions as pr
 from matchcast.operators import previews as pv
 from matchcast.operators import profiling as pf
+from matchcast.operators import odds
 from matchcast.operators import standings as st
 from matchcast.operators import teams as tm
+from matchcast.operators import versions
 from matchcast.plans import crests as crest_job
 from matchcast.plans import dashboard, nightly, projection, training
 from matchcast.plans import merge as merge_job
@@ -30,7 +32,8 @@ from matchcast.plans import quarantine as quarantine_job
 from matchcast.plans import refresh as refresh_job
 from matchcast.session import run_folder
 from matchcast.settings import RunSettings
-from matchcast.sources.tables import read_schedule, read_table
+from matchcast.sources.schemas import STORED
+from matchcast.sources.tables import read_output, read_schedule, read_table, store_table
 from matchcast.streaming import feed
 from matchcast.streaming import jobs as stream_jobs
 
@@ -342,6 +345,29 @@ def crest_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.choices
 
 
+def schedule_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every match with the period in which it was current."""
+    return versions.schedule_history(read_schedule(spark, base_dir))
+
+
+def pre_match_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every result with the xG estimate from before its day."""
+    s = _settings(spark)
+    return form.pre_match_estimates(_matches(spark, base_dir, s), s)
+
+
+def team_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of every team, with the club's most used one."""
+    return tm.team_aliases(read_schedule(spark, base_dir))
+
+
+def season_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chances of each team's final places in its league."""
+    s = _settings(spark)
+    return odds.season_odds(_matches(spark, base_dir, s), _log(spark, base_dir),
+                            projection.projected_tables(spark, base_dir, s), s)
+
+
 # Profiles ---------------------------------------------------------------
 
 def dataset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -391,6 +417,30 @@ def results_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_job.read_match_table(spark, table)
 
 
+def results_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored match table, as training reads it: matches with both goal counts."""
+    return store_table(_matches(spark, base_dir, _settings(spark)), run_folder(spark, "stored"), "results")
+
+
+def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored fixtures table with its xG estimates."""
+    s = _settings(spark)
+    fixtures = form.estimate_xg(_matches(spark, base_dir, s), s)
+    return store_table(fixtures, run_folder(spark, "stored"), "fixtures")
+
+
+def publish_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows that a run of the goal models adds to the prediction log."""
+    return training.publish_predictions(spark, base_dir, run_folder(spark, "published"), _settings(spark))
+
+
+def dashboard_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's league tables."""
+    tables = projection.projected_tables(spark, base_dir, _settings(spark))
+    return dashboard.publish_table(tables, read_table(spark, base_dir, "asset_listing"),
+                                   run_folder(spark, "dashboard_table"))
+
+
 def train_goal_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.train_goal_models(spark, base_dir, _settings(spark))
 
@@ -444,7 +494,7 @@ def results_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def standings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     path = stream_jobs.standings_stream(spark, run_folder(spark, "standings_stream"),
                                         _settings(spark), _feed(spark, base_dir))
-    return spark.read.parquet(path).select("league", "team", "Pos", *st.COUNTER_COLUMNS)
+    return read_output(spark, path, STORED["standings"], required=False)
 
 
 def recent_form_stream(spark: SparkSession, base_dir: str) -> DataFrame:

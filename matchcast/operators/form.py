@@ -152,6 +152,10 @@ LEFT JOIN team_form h ON h.league = m.league AND h.team = m.home_team
 LEFT JOIN team_form a ON a.league = m.league AND a.team = m.away_team
 WHERE NOT m.is_result"""
 
+STORED_FIXTURES_SQL = f"""WITH estimates AS ({ESTIMATED_XG_SQL}), {CURRENT_MATCHES_CTE}
+SELECT match_id, m.league, season_start, datetime, m.home_team, m.away_team, e.home_xg, e.away_xg
+FROM estimates e JOIN matches m USING (match_id)"""
+
 
 def form_guide(matches: DataFrame, settings: RunSettings) -> DataFrame:
     """Each team's latest results as a form string, newest first, with their points.
@@ -266,3 +270,58 @@ FROM windows"""
 
 # DuckDB reference statement of the form history (five results per window).
 FORM_HISTORY_SQL = _form_history_sql(5)
+
+
+def form_before(matches: DataFrame, settings: RunSettings) -> DataFrame:
+    """Each team's form before each day on which it has a result: league, team, datetime, form_*.
+
+    The rule of `recent_form`, applied to the team's results of earlier days. Results take
+    their positions from a distributed sort and enter the forms of the N positions from
+    their own on; a day reads the form at the last position before it.
+    """
+    n = settings.form_matches
+    sides = team_sides(results_of(matches)).select("league", "team", "match_id", "datetime", "venue", "xg_for", "xg_against")
+    ranked = positions_in_groups(sides, ["league", "team"], [F.col("datetime"), F.col("match_id"), F.col("venue")])
+    usable = ranked.filter("xg_for is not null and xg_against is not null")
+    forms = usable.withColumn("at", F.explode(F.sequence("position", F.col("position") + n - 1))).groupBy(
+        "league", "team", "at").agg(
+        F.count("*").alias("used"), F.sum(F.col("xg_for").cast(XG_SUM_TYPE)).cast("double").alias("sum_for"),
+        F.sum(F.col("xg_against").cast(XG_SUM_TYPE)).cast("double").alias("sum_against"))
+    days = ranked.groupBy("league", "team", "datetime").agg((F.min("position") - 1).alias("at"))
+    default = F.lit(settings.form_default)
+    return days.join(forms, ["league", "team", "at"], "left").select(
+        "league", "team", "datetime", F.coalesce(F.col("sum_for") / F.col("used"), default).alias("form_for"),
+        F.coalesce(F.col("sum_against") / F.col("used"), default).alias("form_against"))
+
+
+def pre_match_estimates(matches: DataFrame, settings: RunSettings) -> DataFrame:
+    """Every result with the xG estimate that its fixture would have had before its day."""
+    form, results = form_before(matches, settings), results_of(matches)
+    home = form.toDF("league", "home_team", "datetime", "home_for", "home_against")
+    away = form.toDF("league", "away_team", "datetime", "away_for", "away_against")
+    est_home, est_away = blend_xg(*map(F.col, ("home_for", "home_against", "away_for", "away_against")))
+    return results.join(home, ["league", "home_team", "datetime"]).join(away, ["league", "away_team", "datetime"]).select(
+        "match_id", "league", "season_start", "datetime", est_home.alias("est_home_xg"), est_away.alias("est_away_xg"),
+        "home_xg", "away_xg", "home_goals", "away_goals")
+
+
+# DuckDB statement of the pre-match estimates: each side beside all its earlier results.
+PRE_MATCH_ESTIMATES_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+sides AS (
+  SELECT match_id, league, datetime, 'home' AS venue, home_team AS team, home_xg AS xf, away_xg AS xa
+  FROM matches WHERE is_result
+  UNION ALL SELECT match_id, league, datetime, 'away', away_team, away_xg, home_xg FROM matches WHERE is_result),
+earlier AS (
+  SELECT s.match_id, s.venue, e.xf, e.xa FROM sides s
+  JOIN sides e ON e.league = s.league AND e.team = s.team AND e.datetime < s.datetime
+  QUALIFY row_number() OVER (PARTITION BY s.match_id, s.venue ORDER BY e.datetime DESC, e.match_id DESC) <= 5),
+form AS (
+  SELECT match_id, venue, CAST(sum(CAST(xf AS DECIMAL(18, 6))) AS DOUBLE) / count(*) AS f,
+    CAST(sum(CAST(xa AS DECIMAL(18, 6))) AS DOUBLE) / count(*) AS a
+  FROM earlier WHERE xf IS NOT NULL AND xa IS NOT NULL GROUP BY match_id, venue)
+SELECT m.match_id, league, season_start, datetime,
+  coalesce(h.f, 1.5::DOUBLE) * 0.6::DOUBLE + coalesce(w.a, 1.5::DOUBLE) * 0.4::DOUBLE + 0.3::DOUBLE AS est_home_xg,
+  coalesce(w.f, 1.5::DOUBLE) * 0.6::DOUBLE + coalesce(h.a, 1.5::DOUBLE) * 0.4::DOUBLE AS est_away_xg,
+  home_xg, away_xg, home_goals, away_goals
+FROM matches m LEFT JOIN form h ON h.match_id = m.match_id AND h.venue = 'home'
+LEFT JOIN form w ON w.match_id = m.match_id AND w.venue = 'away' WHERE is_result"""

@@ -290,3 +290,7 @@ SELECT *, CASE WHEN season // 100 >= 90 THEN 1900 + season // 100 ELSE 2000 + se
 FROM schedule_raw
 WHERE (CASE WHEN season // 100 >= 90 THEN 1900 + season // 100 ELSE 2000 + season // 100 END)
   BETWEEN {RunSettings().first_season} AND {RunSettings().current_season}"""
+
+STORED_RESULTS_SQL = f"""WITH {CURRENT_MATCHES_CTE}
+SELECT match_id, league, season_start, datetime, home_team, away_team, home_goals, away_goals, home_xg, away_xg
+FROM matches WHERE home_goals IS NOT NULL AND away_goals IS NOT NULL"""

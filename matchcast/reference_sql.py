@@ -5,7 +5,8 @@ the report of the same name returns; the tests compare the two.
 """
 
 from matchcast.operators import crests, evaluation, form, gameweeks, matches, predictions
-from matchcast.operators import previews, profiling, standings, teams
+from matchcast.operators import previews, profiling, standings, teams, versions
+from matchcast.plans import dashboard
 
 REFERENCE_SQL = {
     "parse_schedule": matches.PARSED_SCHEDULE_SQL,
@@ -20,6 +21,12 @@ REFERENCE_SQL = {
     "estimate_xg": form.ESTIMATED_XG_SQL,
     "form_guide": form.FORM_GUIDE_SQL,
     "form_history": form.FORM_HISTORY_SQL,
+    "pre_match_estimates": form.PRE_MATCH_ESTIMATES_SQL,
+    "schedule_history": versions.SCHEDULE_HISTORY_SQL,
+    "team_aliases": teams.TEAM_ALIASES_SQL,
+    "dashboard_table": dashboard.DASHBOARD_TABLE_SQL,
+    "results_scan": matches.STORED_RESULTS_SQL,
+    "table_scan": form.STORED_FIXTURES_SQL,
     "prediction_drift": evaluation.PREDICTION_DRIFT_SQL,
     "home_advantage": standings.HOME_ADVANTAGE_SQL,
     "standings": standings.STANDINGS_SQL,

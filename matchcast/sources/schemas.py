@@ -56,3 +56,19 @@ TABLES = {
     "crest_payloads": CREST_PAYLOADS,
     "asset_listing": ASSET_LISTING,
 }
+
+# Tables that jobs write for later ones.
+MATCHES = _schema(
+    ("match_id", LongType()), ("league", StringType()), ("season_start", IntegerType()),
+    ("datetime", TimestampType()), ("home_team", StringType()), ("away_team", StringType()),
+    ("home_goals", IntegerType()), ("away_goals", IntegerType()),
+    ("home_xg", DoubleType()), ("away_xg", DoubleType()),
+)
+FIXTURES = StructType([f for f in MATCHES if not f.name.endswith("_goals")])
+STANDINGS = _schema(
+    ("league", StringType()), ("team", StringType()), ("Pos", IntegerType()),
+    *[(name, LongType()) for name in ("P", "W", "D", "L", "GF", "GA", "GD", "Pts")],
+)
+STORED = {"results": MATCHES, "fixtures": FIXTURES, "predictions": PREDICTION_LOG, "standings": STANDINGS}
+# Later jobs cannot do without these.
+REQUIRED = {"results", "fixtures"}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.sources.schemas import SCHEDULE_RAW, TABLES
+from matchcast.sources.schemas import REQUIRED, SCHEDULE_RAW, STORED, TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -22,6 +22,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def read_log(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
+    """The landed prediction log, with the runs published to the folder `published`, if any."""
+    log = read_table(spark, base_dir, "prediction_log")
+    if published is None:
+        return log
+    runs = read_output(spark, published, TABLES["prediction_log"], required=False)
+    return log.unionByName(runs.select(log.columns))
+
+
 def read_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the landed schedule feed.
 
@@ -68,3 +77,19 @@ def read_results(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
     Rows missing xG stay: the models accept missing xG.
     """
     return read_output(spark, path, schema, True, fmt).dropna(subset=["home_goals", "away_goals"])
+
+
+def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Save a job's table under its name, replacing an earlier one, and read it back."""
+    df.select(STORED[name].fieldNames()).write.mode("overwrite").parquet(f"{folder}/{name}")
+    return stored_table(df.sparkSession, folder, name)
+
+
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that an earlier job saved, as declared in `STORED`.
+
+    A missing results or fixtures table is an error; missing predictions or standings are
+    an empty table. Results come without matches that lack a goal count.
+    """
+    found = read_output(spark, f"{folder}/{name}", STORED[name], name in REQUIRED)
+    return found.dropna(subset=["home_goals", "away_goals"]) if name == "results" else found
