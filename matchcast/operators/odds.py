@@ -111,6 +111,6 @@ def season_odds(matches: DataFrame, log: DataFrame, tables: DataFrame, settings:
     teams = materialize(teams, run_folder(matches.sparkSession, "season_odds"))
     best = teams.groupBy("league", "chunk").applyInPandas(_chunk_best, "league string, block int, best binary")
     marks = best.groupBy("league", "block").applyInPandas(_marks, "league string, block int, marks binary")
-    marks = marks.join(teams.select("league", "chunk").distinct(), "league")
-    return teams.groupBy("league", "chunk").cogroup(marks.groupBy("league", "chunk")).applyInPandas(
+    marks = marks.join(teams.select("league", F.col("chunk").alias("part")).distinct(), "league")
+    return teams.groupBy("league", "chunk").cogroup(marks.groupBy("league", "part")).applyInPandas(
         _chances, "league string, Team string, expected_points double, p_title double, p_cl double, p_el double, p_rl double")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchcast import entrypoints
 from matchcast.plans import merge
 from matchcast.settings import RunSettings
+from matchcast.sources.schemas import SCHEDULE_RAW
 from matchcast.sources.tables import read_schedule
 from matchcast.sources.upsert import upsert
 from matchcast.streaming import feed, jobs
@@ -139,3 +140,40 @@ def test_a_corrected_season_leaves_one_row(spark, scratch):
                partition_by=("season_start",))
     got = spark.read.parquet(keyed).select("match_id", "season_start").collect()
     assert sorted(map(tuple, got)) == expected
+
+
+def made_up_feed(spark, *rows):
+    """Feed rows made up for the test: match_id, league, score, fetch time."""
+    found = spark.createDataFrame(rows, "match_id bigint, league string, score string, fetched string").selectExpr(
+        "*", "2627 season", "'2026-09-01' date", "concat(league, ' home') home_team", "concat(league, ' away') away_team",
+        "timestamp(fetched) fetched_at")
+    return found.selectExpr(*[f"{f.name if f.name in found.columns else 'null'} :: {f.dataType.simpleString()} {f.name}"
+                              for f in SCHEDULE_RAW])
+
+
+def test_rows_that_land_late_on_the_last_day_are_merged(spark, scratch):
+    table, s = f"{scratch}/merged", RunSettings()
+    morning = made_up_feed(spark, (1, "A", None, "2026-09-02 08:00:00"), (2, "A", "0–0", "2026-09-02 08:00:00"))
+    evening = morning.union(made_up_feed(spark, (1, "A", "2–1", "2026-09-02 20:00:00"), (3, "A", None, "2026-09-02 20:00:00")))
+    night = evening.union(made_up_feed(spark, (2, "A", "1–1", "2026-09-03 01:00:00"), (1, "A", "9–9", "2026-09-02 09:00:00")))
+    for raw, merged, goals in ((morning, 1, {1: None, 2: 0}), (evening, 1, {1: 2, 2: 0, 3: None}), (evening, 0, {1: 2, 2: 0, 3: None}),
+                               (night, 1, {1: 2, 2: 1, 3: None}), (night, 0, {1: 2, 2: 1, 3: None})):
+        assert merge.merge_days(spark, raw, table, s, compact_after=3) == merged
+        assert {r.match_id: r.home_goals for r in merge.read_match_table(spark, table).collect()} == goals
+    # The third merge compacted the table: one stored row for each match.
+    stored = f"{table}/{merge.progress(spark, table).generation}"
+    assert spark.read.parquet(stored).count() == 3
+
+
+def test_matches_that_move_or_are_withdrawn_leave_their_table(spark, scratch):
+    landing, s = f"{scratch}/landing", RunSettings()
+    os.makedirs(landing)
+    batches = [made_up_feed(spark, (1, "Women's League", "1–0", "2026-09-02 08:00:00"), (2, "B", "2–0", "2026-09-02 08:00:00")),
+               made_up_feed(spark, (1, "Women's League", None, "2026-09-03 08:00:00"), (2, "C: 1/2", "2–0", "2026-09-03 08:00:00"))]
+    tables = []
+    for i, batch in enumerate(batches):
+        pq.write_table(batch.toArrow(), f"{landing}/feed-{i}.parquet")
+        path = jobs.standings_stream(spark, f"{scratch}/out", s, feed.landed_feed(spark, landing), buckets=2)
+        tables.append({(r.league, r.team, r.Pts) for r in spark.read.parquet(path).collect()})
+    assert tables == [{("Women's League", "Women's League home", 3), ("Women's League", "Women's League away", 0),
+                       ("B", "B home", 3), ("B", "B away", 0)}, {("C: 1/2", "C: 1/2 home", 3), ("C: 1/2", "C: 1/2 away", 0)}]
