@@ -178,11 +178,11 @@ def held_out(id_col: str = "doc_id"):
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality", most_documents: int = 4000, most_chunks: int = 8) -> ByteNetwork:
+          label_col: str = "quality", most_documents: int = 4000) -> ByteNetwork:
     """A network fitted to labelled documents outside the held-out fifth.
 
-    Training reads at most `most_documents` documents, the first by hash of their id, and of
-    each at most `most_chunks` chunks, evenly spread. Without labels the network is untrained.
+    Training reads the whole texts of at most `most_documents` documents, the first by hash of
+    their id. Without labels the network is untrained.
     """
     marked = labels.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
     marked = marked.filter("label in (0, 1)").filter(~held_out()).dropDuplicates(["doc_id"])
@@ -195,9 +195,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows, truth = [], []
     for r in sample:
         parts = chunks(bytes(r.text))
-        picked = np.unique(np.linspace(0, len(parts) - 1, min(most_chunks, len(parts))).astype(int))
-        rows.append(parts[picked])
-        truth += [r.label] * len(picked)
+        rows.append(parts)
+        truth += [r.label] * len(parts)
     network.fit(np.concatenate(rows), np.array(truth, np.float32))
     network.calibrate([bytes(r.text) for r in sample], np.array([r.label for r in sample], float))
     return network
