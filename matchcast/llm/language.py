@@ -40,7 +40,8 @@ SMOOTHING = 10.0  # texts that a host or domain needs to count as much as what i
 NO_CHANCE = 92.0  # no host makes up for text evidence that is e**92 times weaker than the best
 HELD = 256  # languages that a task counts at a time
 SURE_AFTER = 200.0  # sequences of a text are not independent; longer texts add no more certainty
-MARKUP = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?\s*([a-zA-Z]{2,3})\b""", re.I)
+HTML = re.compile(r"<html\b[^>]*", re.I)
+LANG = re.compile(r"""\blang\s*=\s*["']?\s*([a-z]{2,3})\b""", re.I)
 # Top-level domains of countries with one main language of another code.
 COUNTRIES = {"at": "de", "uk": "en", "us": "en", "au": "en", "ie": "en", "nz": "en", "mx": "es", "ar": "es",
              "cl": "es", "co": "es", "pe": "es", "br": "pt", "jp": "ja", "cn": "zh", "kr": "ko", "cz": "cs",
@@ -57,6 +58,12 @@ def sequences(text: bytes) -> np.ndarray:
     return (mixed >> np.uint32(17)).astype(np.int64)
 
 
+def declared_language(page: str) -> str | None:
+    """The code that the page's markup declares."""
+    found = (LANG.search(tag[0]) for tag in HTML.finditer(page))
+    return next((code[1].lower() for code in found if code), None)
+
+
 @dataclass
 class TextModel:
     """Logarithms of sequence frequencies.
@@ -91,7 +98,7 @@ def read_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = batch.column("html").to_pylist()
-            declared = [m[1].lower() if (m := MARKUP.search(page)) else None for page in pages]
+            declared = [declared_language(page) for page in pages]
             yield pa.record_batch([batch.column("row_id"), pa.array(map(main_text, pages), pa.string()),
                                    pa.array(declared, pa.string()), batch.column("url")],
                                   names=["row_id", "text", "declared", "url"])

@@ -14,10 +14,15 @@ Names of elements can mislead: a form may span the page, and a wrapper may be ca
 text of the page, or of the article around it. Comments, adverts, menus and the like
 can be longer than the article; they count only if there is hardly any other text.
 
-A page that declares an element as its article needs no such search: the lines in that
-element are its main text.
+If the page declares elements as articles, the search covers the lines in them. Of several
+articles those count that hold at least a quarter of the longest one's text and don't stand
+among comments, adverts or the like; shorter ones are teasers or replies.
 
-Null, empty and text-free pages give an empty text.
+Markup is read in one forward pass, as browsers do: a quote opens a value only behind an equals
+sign, and a tag that never ends takes the rest of the page with it. So broken and very long
+pages take time in proportion to their length.
+
+Null, empty and text-free pages give an empty text. Every row gets its own, repeated ids too.
 """
 
 from __future__ import annotations
@@ -41,8 +46,8 @@ BESIDE = frozenset("""aside button dialog fieldset footer form head iframe menu
     svg template""".split())
 MARKED = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices
-    popup promo promoted related replies share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split())
+    popup promo promoted recommendations recommended related replies share sharing sidebar signup social sponsor
+    sponsored subscribe teaser teasers toolbar trending widget""".split())
 SHAPES = frozenset("""area bar block bottom box button buttons container inner item items left link links list
     main outer page post posts primary region right row secondary section site top wrap wrapper""".split())
 # Of these, elements that never hold the article, and those that may be wrapped around it.
@@ -50,13 +55,16 @@ NEVER = frozenset("button head iframe noscript object select svg template".split
 WRAPPERS = frozenset("""banner disclaimer fieldset form header masthead modal newsletter notice notices popup share
     sharing sidebar signup social subscribe toolbar widget""".split())
 DECLARED = frozenset(["article", "main"])
+# Elements that hold others; a name that only begins with a marking word is a hint for these.
+HOLDERS = frozenset("div ol section table ul".split())
 ENDED_BY_BLOCKS = frozenset(["p", "li", "dt", "dd", "option"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z) | <!\[CDATA\[.*?(?:\]\]>|\Z) | <[!?][^>]*>?
-    | <(script|style|textarea|title|noframes|xmp)\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I | re.X)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTES = r"""(?:[^>=]++ | =\s*+(?:"[^"]*+(?:"|\Z) | '[^']*+(?:'|\Z))?+)*+"""
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z) | <!\[CDATA\[.*?(?:\]\]>|\Z) | <[!?][^>]*>?
+    | <(script|style|textarea|title|noframes|xmp)(?=[\s/>]){ATTRIBUTES}>.*?(?=</\1[\s/>]|\Z)
+    | <(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)""", re.S | re.I | re.X)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 WORD = re.compile(r"\w")
 WINDOW = 3
@@ -70,7 +78,7 @@ class Part:
     tag: str
     wraps: bool  # it may be wrapped around the article
     around: Part | None
-    article: int  # number of the declared article it is in
+    article: Article | None  # the declared article it is in
     place: int = 0  # among the open parts
     level: int = 0  # open elements of its tag, itself included
     size: int = 0  # weight of the lines in it
@@ -81,22 +89,34 @@ class Part:
         self.apart = not self.wraps or (self.around is not None and self.around.apart)
 
 
-def _marks(tag: str, attributes: str, declared: int) -> set[str]:
-    """What names an element as beside the article; empty if nothing does."""
+@dataclass(eq=False)
+class Article:
+    """An element that declares itself an article."""
+
+    around: Article | None
+    beside: bool  # it stands among comments, adverts or the like, or is named so
+    floor: int  # open parts around it; they say nothing about the lines in it
+    size: int = 0  # weight of the lines in it
+
+
+def _marks(tag: str, attributes: str, declared: bool) -> tuple[set[str], bool]:
+    """What names an element as beside the article, empty if nothing does; whether that is only a hint."""
     if tag in BESIDE or (tag == "header" and not declared):
-        return {tag}
-    if not attributes or tag in ("html", "body") or tag in DECLARED:
-        return set()
+        return {tag}, False
     marks: set[str] = set()
-    for found in NAMES.finditer(attributes):
-        for name in "".join(filter(None, found.groups())).lower().split():
-            words = set(re.findall("[a-z]+", name))
-            if words <= MARKED | SHAPES:
-                marks |= words & MARKED
-    return marks
+    hints: set[str] = set()
+    if attributes and tag not in ("html", "body"):
+        for found in NAMES.finditer(attributes):
+            for name in "".join(filter(None, found.groups())).lower().split():
+                words = re.findall("[a-z]+", name)
+                if MARKED | SHAPES >= set(words):
+                    marks |= MARKED & set(words)
+                elif tag in HOLDERS and words[0] in MARKED:
+                    hints.add(words[0])
+    return marks or hints, not marks
 
 
-def _leave_out(parts: list[Part], lines: list[tuple[str, int, Part | None, int]]) -> None:
+def _leave_out(parts: list[Part], lines: list[tuple[str, int, Part | None, Article | None]]) -> None:
     """Settle which parts are left out, by how much of the text around them they hold."""
     every, core = Counter(), Counter()  # weight by article, and that outside of comments and the like
     for _, weight, part, article in lines:
@@ -123,9 +143,31 @@ def _line(text: list[str]) -> str:
     return " ".join(html.unescape("".join(text)).split())
 
 
+def _articles(articles: list[Article], lines: list[tuple[str, int, Part | None, Article | None]]
+              ) -> set[Article | None]:
+    """The declared articles whose lines may be main text; None stands for the page outside of them."""
+    outside = 0
+    for _, weight, part, article in lines:
+        if part and part.left_out:
+            continue
+        if article:
+            article.size += weight
+        else:
+            outside += weight
+    for article in reversed(articles):
+        if article.around:
+            article.around.size += article.size
+    able = [a for a in articles if not a.beside and a.size]
+    if not able and (outside >= SURGE or not articles):
+        return {None}
+    able = able or articles
+    most = max(a.size for a in able)
+    return {a for a in able if 4 * a.size >= most}
+
+
 def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
     """The page's lines with whether each may be main text, and its weight; whether it declares an article."""
-    lines: list[tuple[str, int, Part | None, int]] = []
+    lines: list[tuple[str, int, Part | None, Article | None]] = []
     text: list[str] = []
     linked: list[int] = []  # places in `text` that are in a link
     in_link = False
@@ -133,7 +175,13 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
     inside: list[Part] = []  # open parts, outermost first
     by_tag: dict[str, list[Part]] = defaultdict(list)  # the same by tag
     opened: Counter[str] = Counter()
-    declared = articles = at = 0  # open article elements; outermost ones so far
+    articles: list[Article] = []
+    declared: list[Article] = []  # open ones, outermost first
+    at = 0
+
+    def part_here() -> Part | None:
+        """The innermost open part of the article at hand, or of the page outside of any."""
+        return inside[-1] if len(inside) > (declared[-1].floor if declared else 0) else None
 
     def end_line() -> None:
         line = _line(text)
@@ -144,8 +192,8 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
                     text[i] = " "
                 own = _line(text)
                 weight = len(own) if WORD.search(own) else 0
-            part = inside[-1] if inside else None
-            lines.append((line, 0 if part and part.never else weight, part, articles if declared else 0))
+            part = part_here()
+            lines.append((line, 0 if part and part.never else weight, part, declared[-1] if declared else None))
         text.clear()
         linked.clear()
 
@@ -172,10 +220,13 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
             if inside and tag in BLOCKS and inside[-1].tag in ENDED_BY_BLOCKS:
                 leave(len(inside) - 1)  # a paragraph ends without saying so
         if tag in DECLARED:
-            if not closing or declared:
-                leave(0)
-            articles += not closing and not declared
-            declared = max(0, declared + (-1 if closing else 1))
+            if not closing:
+                part, around = part_here(), declared[-1] if declared else None
+                beside = bool(part and part.apart or around and around.beside or _marks(tag, found[4], True)[0])
+                declared.append(Article(around, beside, len(inside)))
+                articles.append(declared[-1])
+            elif declared:
+                leave(declared.pop().floor)
         elif closing:
             opened[tag] = max(0, opened[tag] - 1)
             if by_tag[tag] and by_tag[tag][-1].level > opened[tag]:
@@ -183,25 +234,29 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int]], bool]:
                 leave(by_tag[tag][-1].place)
         elif tag not in VOID:
             opened[tag] += 1
-            if marks := _marks(tag, found[4], declared):
+            marks, hint = _marks(tag, found[4], bool(declared))
+            if marks:
                 end_line()
-                part = Part(tag, marks <= WRAPPERS, inside[-1] if inside else None, articles if declared else 0,
+                part = Part(tag, hint or marks <= WRAPPERS, part_here(), declared[-1] if declared else None,
                             len(inside), opened[tag])
                 for known in (parts, inside, by_tag[tag]):
                     known.append(part)
     text.append(page[at:])
     end_line()
     _leave_out(parts, lines)
+    chosen = _articles(articles, lines)
     result = []
     for line, weight, part, article in lines:
-        good = not (part and part.left_out) and (article > 0 or not articles)
+        good = not (part and part.left_out) and article in chosen
         result.append((line, good, weight if good else 0))
-    return result, articles > 0
+    return result, None not in chosen
 
 
 def main_text(page: str) -> str:
     lines, declared = page_lines(page)
-    if lines and not declared:
+    if declared:  # what lies between parts of an article doesn't separate them
+        lines = [line for line in lines if line[1]]
+    if lines:
         weights = [weight for _, _, weight in lines]
         levels = [sum(weights[i:i + WINDOW]) for i in range(len(lines))]
         surge = SURGE if max(levels) >= SURGE else min(1, max(levels))
