@@ -12,7 +12,9 @@ for each prefix only one last piece fits the entry before it, which takes the
 place of the highest sum of scores that a unigram model would look for.
 
 Null and empty texts give no pieces. Characters outside the vocabulary become
-byte pieces.
+byte pieces. Texts of any length are encoded whole, and every row gets its own pieces,
+repeated ids too. What a worker remembers is bounded in bytes, as a "word" of a language
+without spaces can be a whole paragraph.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 from math import inf
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ from matchcast.llm.tables import identified
 
 MARK = "▁"  # stands for a space
 ROWS_AT_ONCE = 500
+# Bytes that a place in the table of words takes, and that a remembered pair of pieces takes.
+ENTRY_BYTES, PAIR_BYTES = 100, 300
 
 
 @dataclass
@@ -71,14 +76,15 @@ class Vocabulary:
 
 
 class PieceEncoder:
-    """Encodes marked words; remembers those of earlier batches, up to `most_words`.
+    """Encodes marked words; remembers those of earlier batches, in about `most_bytes`.
 
-    `known` maps a word to its ids as 32-bit numbers in a row.
+    A quarter of that is for `apart`, which tells whether two pieces stay apart. `known` maps a word to its ids as 32-bit numbers in a row.
     """
 
-    def __init__(self, vocabulary: Vocabulary, most_words: int = 1_000_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, most_bytes: int = 256 << 20) -> None:
         self.vocabulary = vocabulary
-        self.most_words = most_words
+        self.most_bytes = most_bytes
+        self.held = 0
         self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         breaks = "" if any("\n" in piece for piece in vocabulary.ids) else r"\n"
@@ -89,9 +95,8 @@ class PieceEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode all words that are not known yet, sharing work between common prefixes."""
-        if len(self.known) + len(words) > self.most_words:
-            self.known = {}
-            self.apart = {}
+        if self.held > 0.75 * self.most_bytes:
+            self.known, self.held = {}, 0
         last: list[str] = [""]  # last piece of each prefix of the previous word
         starts: list[list[int]] = [[0]]  # where pieces that go on behind each prefix may start
         previous = ""
@@ -103,7 +108,8 @@ class PieceEncoder:
                 same += 1
             del last[same + 1:], starts[same + 1:]
             self._extend(word, last, starts)
-            self.known[word] = self._ids(word, last)
+            self.known[word] = ids = self._ids(word, last)
+            self.held += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
             previous = word
 
     def _extend(self, word: str, last: list[str], starts: list[list[int]]) -> None:
@@ -118,6 +124,8 @@ class PieceEncoder:
                     pair = last[start], piece
                     fits = apart.get(pair)
                     if fits is None:
+                        if len(apart) * PAIR_BYTES > 0.25 * self.most_bytes:
+                            apart.clear()
                         fits = apart[pair] = self.merged("".join(pair)) == [p for p in pair if p]
                     if fits:
                         last.append(piece)

@@ -12,13 +12,18 @@ tiers of lookup inside the map tasks; no pre-token is ever shuffled:
 
 The table only saves work: a pre-token gets the same length from either tier. Null and
 empty texts have no tokens. The tokenizer's special strings count as one token each,
-as in the library's own encoding.
+as in the library's own encoding. Texts of any length are counted whole, and every row gets
+its own count, repeated ids too.
+
+Unicode gains letters and digits every year, and the tokenizer may know fewer of them than the
+pattern here. A text that holds one from after Unicode 3.2 is encoded by the tokenizer as a whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,6 +38,16 @@ from matchcast.llm.tables import identified
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+LONG = 100  # characters; longer pre-tokens are neither frequent nor worth remembering
+
+
+def newer_letters() -> np.ndarray:
+    """For each code point, whether it is no part of Unicode 3.2 and may be a letter or digit now."""
+    old, new = unicodedata.ucd_3_2_0.category, unicodedata.category
+    return np.fromiter((old(c) == "Cn" and (new(c)[0] in "LN" or new(c) == "Cn") for c in map(chr, range(0x110000))),
+                       bool, 0x110000)
+
+
 def code(pre_token: str) -> int:
     return int.from_bytes(hashlib.blake2b(pre_token.encode(), digest_size=8).digest(), "little")
 
@@ -55,11 +70,14 @@ class Lengths(dict):
             from tokenizers import Tokenizer
 
             special = [t["content"] for t in json.loads(self.tokenizer_json)["added_tokens"]]
+            self._newer = newer_letters()
             self._loaded = (Tokenizer.from_str(self.tokenizer_json), regex.compile(PRE_TOKEN).findall,
                             regex.compile("|".join(map(regex.escape, special)) or r"(?!)").split)
         return self._loaded
 
     def __missing__(self, pre_token: str) -> int:
+        if len(pre_token) > LONG:
+            return len(self.tools()[0].encode(pre_token, add_special_tokens=False).ids)
         if len(self) >= self.most:
             self.clear()
         wanted = np.uint64(code(pre_token))
@@ -77,6 +95,9 @@ class Lengths(dict):
         return [find(stretch) for stretch in split(text)]
 
     def count(self, text: str) -> int:
+        tokenizer = self.tools()[0]
+        if not text.isascii() and self._newer[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any():
+            return len(tokenizer.encode(text, add_special_tokens=False).ids)
         parts = self.parts(text)
         return len(parts) - 1 + sum(sum(map(self.__getitem__, part)) for part in parts)
 
@@ -88,7 +109,7 @@ def _frequent(texts: DataFrame, shared, size: int) -> list:
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 for part in lengths.parts(text):
-                    counts.update(part)
+                    counts.update(part if max(map(len, part), default=0) <= LONG else [t for t in part if len(t) <= LONG])
             if len(counts) > 50 * size:  # rare ones leave; they only miss the first tier
                 counts = Counter(dict(counts.most_common(10 * size)))
         top = counts.most_common(size)

@@ -4,18 +4,20 @@ import hashlib
 import os
 import random
 import re
+import sys
+import time
 
 import numpy as np
 import pytest
 
 from matchcast.llm import quality
 from matchcast.llm.exact_dedup import exact_duplicates
-from matchcast.llm.language import identify, learn_languages, read_pages
+from matchcast.llm.language import declared_language, identify, learn_languages, read_pages
 from matchcast.llm.line_dedup import drop_shared_lines
 from matchcast.llm.main_text import extract_main_text, main_text
 from matchcast.llm.mixture import mixed_documents, taken_words
 from matchcast.llm.near_dedup import near_duplicates
-from matchcast.llm.piece_encoding import decode_pieces, encode_pieces
+from matchcast.llm.piece_encoding import PieceEncoder, Vocabulary, decode_pieces, encode_pieces
 from matchcast.llm.token_counts import count_tokens
 from matchcast.llm.vector_dedup import vector_duplicates
 
@@ -167,6 +169,31 @@ def test_token_counts_equal_the_library(docs, none):
     assert count_tokens(none, file).count() == 0
 
 
+@needs_tokenizers
+def test_letters_newer_than_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    rng = random.Random(6)
+    signs = ["'s", " ", "a", "1", "é", "漢", "\U00011DB4", "\U0001F389", "\U00010D4A", "\U000323B0", "\u1C8A", "\U0001E5F1", "\x1c", "\u3000"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 9))) for _ in range(3000)] + ["漢字" * 5000]
+    found = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path).collect()
+    library = Tokenizer.from_file(path)
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+@needs_tokenizers
+def test_remembered_words_are_bounded_in_bytes():
+    vocabulary = Vocabulary.read(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    small, large = PieceEncoder(vocabulary, most_bytes=1 << 20), PieceEncoder(vocabulary)
+    rng = random.Random(5)
+    for _ in range(30):
+        texts = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(300)) for _ in range(20)]
+        assert [p.tolist() for p in small.encode(texts)] == [p.tolist() for p in large.encode(texts)]
+        held = sum(map(sys.getsizeof, [*small.known, *small.known.values()]))
+        assert held < 1 << 20 and len(small.apart) < 2000
+
+
 def test_main_text_leaves_out_what_is_not_the_article(spark):
     long = "word " * 30
     page = (f'<html><head><title>T</title></head><body><nav><li>Menu</nav><div class="ad">Buy</div><article><h1>A &amp; B'
@@ -181,6 +208,28 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert found[1].n_chars == len(main_text(page)) and found[2].text == "" == found[None].text
 
 
+def test_main_text_judges_parts_by_name_and_text():
+    long = ("word " * 30).strip()
+    for part in ('<div class="ad-slot">Buy it</div>', '<div id="related-articles"><p>Read this</p></div>',
+                 '<div class="recommended">More</div>', '<section id="comments"><article>Nice</article><p>Reply</p></section>'):
+        assert main_text(f"<body><article><p>{long}</p>{part}<p>{long}</article>") == f"{long}\n\n{long}"
+        assert main_text(f"<body><p>{long}</p>{part}<p>{long}") == f"{long}\n\n{long}"
+    teaser, comment = '<article class="teaser"><p>Short</article>', f"<div class=comments><article>{long * 5}</article></div>"
+    assert main_text(f"<main><h1>Title</h1><article><p>{long}</article>{teaser}</main>{teaser}{comment}") == f"Title\n\n{long}"
+    assert main_text(f'<div class="post comments-open"><p>{long}</div>') == long
+    links = "".join(f'<p><a href="/{i}">Link {i}</a>' for i in range(6))
+    assert "Link 5" not in main_text(f"<article><p>{long}</p>{links}</article>")
+
+
+@pytest.mark.parametrize("broken", ["<b ", "<script ", '<a href="', "<a b='\" ", "<html ", "<!--", "</script ", "<div class=ad>",
+                                    "<article>", "<p>x", "<title>"])
+def test_broken_pages_take_time_in_proportion_to_their_length(broken):
+    page = "<p>Start</p>" + broken * (500_000 // len(broken))
+    begin = time.monotonic()
+    assert main_text(page) is not None and declared_language(page) is None
+    assert time.monotonic() - begin < 20
+
+
 def test_main_text_keeps_runs_of_short_lines():
     long = ("word " * 30).strip()
     items = [f"List item no. {i}" for i in range(7)]
