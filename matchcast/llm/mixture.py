@@ -28,7 +28,7 @@ from matchcast.llm.tables import WORD, identified, written
 
 SPACE = r"[\x20\x09-\x0D]*"
 WEIGHTS = (5, 2, 1)
-LANE_WORDS = 20_000_000
+LANE_WORDS = 2_000_000
 CHUNK = 10_000
 # Joins sums over pieces back to their document.
 OWN = "doc_id <=> _id and text_hash = _hash and rank = _rank"
