@@ -29,8 +29,13 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in a language that the web pages teach."""
+    """Documents in a language that the web pages teach.
+
+    If no page declares its language, nothing speaks against any document and all stay.
+    """
     model = learn_languages(written(read_pages(documents(spark, base_dir, "pages")), "page_texts"))
+    if not len(model.gains):
+        return docs
     found = identify(document_texts(docs), model)
     return _without(docs, found.filter("not accepted").select(F.col("row_id").alias("_dropped")))
 
