@@ -37,6 +37,7 @@ from matchcast.llm.tables import written
 
 BLOCK = 1 << 20  # bytes of text handled at once
 EVENTS = 1 << 21  # followers gathered before equal ones are merged
+ROWS = 1 << 16  # rows that leave a worker at once
 TRIE_BYTES = 16 << 20  # bytes of the phrases in one trie
 PIECE_END = rb"[.,;:!?\n-\r]"
 BLANK, BREAK = 0x20, 0x0A
@@ -201,6 +202,11 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
             yield lang, split_words(b"\n".join(block))
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in small ones, which the receiving side can hold for many tasks at a time."""
+    return (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))
+
+
 def _words(texts: DataFrame) -> DataFrame:
     """Columns lang, phrase (one word), code and n (occurrences) of all words."""
     def report(lang: str, counts: Counter) -> pa.RecordBatch:
@@ -216,8 +222,9 @@ def _words(texts: DataFrame) -> DataFrame:
                 found = counts.setdefault(lang, Counter())
                 found.update(words.text.tobytes().split(b" ")[:-1])
                 if len(found) > 500_000:
-                    yield report(lang, counts.pop(lang))
-        yield from (report(*item) for item in counts.items() if item[1])
+                    yield from _slices(report(lang, counts.pop(lang)))
+        for item in counts.items():
+            yield from _slices(report(*item))
 
     return texts.mapInArrow(run, "lang string, phrase string, code bigint, n bigint").groupBy(
         "lang", "phrase", "code").agg(F.sum("n").alias("n"))
@@ -246,15 +253,15 @@ def _counted(texts: DataFrame, keys: list[bytes], n: int, min_count: int, last:
                     codes.append(found[at] << CODE_BITS | word_codes(words)[at + n])
                     waiting += len(at)
                 if waiting > EVENTS:
-                    yield events(*np.unique(np.concatenate(codes), return_counts=True))
+                    yield from events(*np.unique(np.concatenate(codes), return_counts=True))
                     codes, waiting = [], 0
         if codes:
-            yield events(*np.unique(np.concatenate(codes), return_counts=True))
+            yield from events(*np.unique(np.concatenate(codes), return_counts=True))
         used = np.flatnonzero(counts)
-        yield events(-1 - used, counts[used])
+        yield from events(-1 - used, counts[used])
 
-    def events(codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(codes), pa.array(n)], names=["event", "n"])
+    def events(codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _slices(pa.record_batch([pa.array(codes), pa.array(n)], names=["event", "n"]))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
