@@ -44,8 +44,10 @@ LONG = 100  # characters; longer pre-tokens are neither frequent nor worth remem
 def newer_letters() -> np.ndarray:
     """For each code point, whether it is no part of Unicode 3.2 and may be a letter or digit now."""
     old, new = unicodedata.ucd_3_2_0.category, unicodedata.category
-    return np.fromiter((old(c) == "Cn" and (new(c)[0] in "LN" or new(c) == "Cn") for c in map(chr, range(0x110000))),
-                       bool, 0x110000)
+    newer = np.zeros(0x110000, bool)
+    # All letters and digits lie in the first four planes of 65,536 code points.
+    newer[:0x40000] = [old(c) == "Cn" and (new(c) == "Cn" or new(c)[0] in "LN") for c in map(chr, range(0x40000))]
+    return newer
 
 
 def code(pre_token: str) -> int:
