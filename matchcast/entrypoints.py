@@ -21,10 +21,10 @@ from matchcast.operators import matches as m
 from matchcast.operators import predictions as pr
 from matchcast.operators import previews as pv
 from matchcast.operators import profiling as pf
-from matchcast.operators import odds
+from matchcast.operators import odds, ratings
 from matchcast.operators import standings as st
 from matchcast.operators import teams as tm
-from matchcast.operators import versions
+from matchcast.operators import tuning, versions
 from matchcast.plans import crests as crest_job
 from matchcast.plans import dashboard, nightly, projection, training
 from matchcast.plans import merge as merge_job
@@ -33,12 +33,17 @@ from matchcast.plans import refresh as refresh_job
 from matchcast.session import run_folder
 from matchcast.settings import RunSettings
 from matchcast.sources.schemas import STORED
+from matchcast.sources.staging import materialize
 from matchcast.sources.tables import read_output, read_schedule, read_table, store_table
 from matchcast.streaming import feed
 from matchcast.streaming import jobs as stream_jobs
 
 
 log = logging.getLogger("matchcast")
+# What a job reports is part of its result, so it shows without any logging set up.
+log.setLevel(logging.INFO)
+if not log.handlers:
+    log.addHandler(logging.StreamHandler())
 
 
 def _settings(spark: SparkSession) -> RunSettings:
@@ -356,6 +361,26 @@ def pre_match_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return form.pre_match_estimates(_matches(spark, base_dir, s), s)
 
 
+def tune_xg_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors of the xG estimate under other form lengths and attack weights; reports the best."""
+    s = _settings(spark)
+    errors = materialize(tuning.estimate_errors(_matches(spark, base_dir, s), s), run_folder(spark, "tuning"))
+    best = tuning.best_setting(errors)
+    if best:
+        log.info("least xG error: form of %d results, %d%% attack", *best)
+    return errors
+
+
+def table_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every league table after each match day of its season."""
+    return st.table_history(_matches(spark, base_dir, _settings(spark)))
+
+
+def team_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attack and defence of every team, adjusted for its opponents."""
+    return ratings.team_ratings(_matches(spark, base_dir, _settings(spark)))
+
+
 def team_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every spelling of every team, with the club's most used one."""
     return tm.team_aliases(read_schedule(spark, base_dir))

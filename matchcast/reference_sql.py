@@ -5,7 +5,7 @@ the report of the same name returns; the tests compare the two.
 """
 
 from matchcast.operators import crests, evaluation, form, gameweeks, matches, predictions
-from matchcast.operators import previews, profiling, standings, teams, versions
+from matchcast.operators import previews, profiling, standings, teams, tuning, versions
 from matchcast.plans import dashboard
 
 REFERENCE_SQL = {
@@ -22,6 +22,8 @@ REFERENCE_SQL = {
     "form_guide": form.FORM_GUIDE_SQL,
     "form_history": form.FORM_HISTORY_SQL,
     "pre_match_estimates": form.PRE_MATCH_ESTIMATES_SQL,
+    "tune_xg_estimates": tuning.ESTIMATE_ERRORS_SQL,
+    "table_history": standings.TABLE_HISTORY_SQL,
     "schedule_history": versions.SCHEDULE_HISTORY_SQL,
     "team_aliases": teams.TEAM_ALIASES_SQL,
     "dashboard_table": dashboard.DASHBOARD_TABLE_SQL,
