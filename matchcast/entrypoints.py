@@ -12,10 +12,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchcast.operators import crests as cr
 from matchcast.operators import evaluation as ev
-from matchcast.operators import form
+from matchcast.operators import form, learned_outcomes
 from matchcast.operators import gameweeks as gw
 from matchcast.operators import matches as m
 from matchcast.operators import predictions as pr
@@ -486,6 +487,27 @@ def train_and_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return training.train_and_predict(spark, base_dir, run_folder(spark, "train"), _settings(spark))
 
 
+def fitted_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome probabilities learned from past seasons, for current results and every fixture.
+
+    Saves the model in a run folder and reports its Brier score beside the hand-set rule's.
+    """
+    s, folder = _settings(spark), run_folder(spark, "outcome_model")
+    matches, predictions = _matches(spark, base_dir, s), _log(spark, base_dir)
+    results = m.results_of(matches)
+    usable = pr.pre_match_predictions(results, predictions).filter("ph is not null and pa is not null")
+    predicted = materialize(results.join(usable.select("match_id", "ph", "pa"), "match_id"), folder)
+    model = learned_outcomes.fit_outcomes(predicted.filter(F.col("season_start") < s.current_season))
+    model.save(f"{folder}/model")
+    current = m.current_season(predicted, s)
+    log.info("Brier score: %s learned, %s hand-set", *learned_outcomes.compare_rules(current, model))
+    fixtures = m.fixtures_of(matches).join(pr.usable_latest_predictions(predictions).select("match_id", "ph", "pa"), "match_id")
+    rows = [df.select("match_id", "league", F.lit(kind).alias("kind"), "ph", "pa")
+            for kind, df in (("result", current), ("fixture", fixtures))]
+    return learned_outcomes.with_learned_probabilities(rows[0].unionByName(rows[1]), model).withColumnsRenamed(
+        {"ph": "pred_home_goals", "pa": "pred_away_goals"})
+
+
 def season_holdout_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on seasons before last season, test on last season's results."""
     s = _settings(spark)
