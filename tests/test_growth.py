@@ -1,6 +1,11 @@
 """Work and storage that must not outgrow the feed: what is shuffled, stored and trained on."""
 
+import pytest
+
 from matchcast import entrypoints
+from matchcast.operators.matches import current_matches, results_of
+from matchcast.settings import RunSettings
+from matchcast.sources.tables import read_schedule
 from tests.conftest import data_dir
 
 
@@ -11,3 +16,14 @@ def plan_of(df) -> str:
 def test_table_history_repeats_totals_after_the_last_exchange(spark):
     plan = plan_of(entrypoints.table_history(spark, data_dir("sf0.001")))
     assert "Exchange" not in plan[:plan.index("Generate explode(filter")]
+
+
+@pytest.mark.parametrize("job, batch", [("results_stream", "results"), ("recent_form_stream", "recent_form")])
+def test_streams_read_a_table_of_several_files(spark, scratch, job, batch):
+    feed = read_schedule(spark, data_dir("sf0.001"))
+    feed.repartition(3).write.parquet(f"{scratch}/schedule_raw.parquet")
+    found = getattr(entrypoints, job)(spark, scratch)
+    if batch == "results":
+        assert found.count() == results_of(current_matches(feed, RunSettings())).count()
+    else:
+        assert found.exceptAll(entrypoints.recent_form(spark, scratch)).isEmpty() and not found.isEmpty()
