@@ -202,42 +202,26 @@ def form_history(matches: DataFrame, settings: RunSettings) -> DataFrame:
     `matchday` numbers the team's results within the season (1 = first);
     results at the same kickoff follow match_id, then away before home.
 
-    A trailing window per team would hold all of a team's history in one
-    task. Instead a distributed sort gives each result its position in its
-    team's history, each result is sent to the N positions whose form it
-    enters, and one aggregation keyed by (league, team, position) sums every
-    window; no key holds more than N rows, whatever a team's share of the
-    feed. The per-season offsets joined back have one row per team-season.
+    A team plays some dozens of matches a season, so its history is small and one sort by team
+    serves all windows.
     """
-    n = settings.form_matches
     sides = team_sides(results_of(matches)).select(
         "league", "team", "season_start", "match_id", "datetime", "venue", "xg_for", "xg_against")
-    ranked = positions_in_groups(sides, ["league", "team"],
-                                 [F.col("datetime"), F.col("match_id"), F.col("venue")])
+    own = Window.partitionBy("league", "team").orderBy("datetime", "match_id", "venue")
+    recent = own.rowsBetween(1 - settings.form_matches, Window.currentRow)
     usable = F.col("xg_for").isNotNull() & F.col("xg_against").isNotNull()
-    spread = ranked.withColumn(
-        "at", F.explode(F.sequence(F.col("position"), F.col("position") + F.lit(n - 1))))
-    windows = spread.groupBy("league", "team", "at").agg(
-        F.max("position").alias("last"),
-        F.max_by(F.struct("season_start", "match_id", "datetime"), F.col("position")).alias("own"),
-        F.count_if(usable).cast("int").alias("used"),
-        F.sum(F.when(usable, F.col("xg_for").cast(XG_SUM_TYPE))).alias("sum_for"),
-        F.sum(F.when(usable, F.col("xg_against").cast(XG_SUM_TYPE))).alias("sum_against"),
-    ).filter(F.col("last") == F.col("at")).select(
-        "league", "team", "at", "used", "sum_for", "sum_against", "own.*")
-    season_first = windows.groupBy("league", "team", "season_start").agg(
-        F.min("at").alias("first"))
+    windows = sides.select(
+        "league", "team", "season_start", "match_id", "datetime", F.row_number().over(own).alias("at"),
+        F.count_if(usable).over(recent).cast("int").alias("used"),
+        *[F.sum(F.when(usable, F.col(f"xg_{side}").cast(XG_SUM_TYPE))).over(recent).alias(f"sum_{side}")
+          for side in ("for", "against")])
+    first = F.min("at").over(Window.partitionBy("league", "team", "season_start"))
     default = F.lit(settings.form_default)
-    return (windows.join(season_first, ["league", "team", "season_start"])
-            .select(
-                "league", "season_start", "team",
-                (F.col("at") - F.col("first") + 1).cast("int").alias("matchday"),
-                "match_id", "datetime", "used",
-                F.coalesce(F.try_divide(F.col("sum_for").cast("double"), F.col("used")), default)
-                .alias("form_for"),
-                F.coalesce(F.try_divide(F.col("sum_against").cast("double"), F.col("used")), default)
-                .alias("form_against"),
-            ))
+    return windows.select(
+        "league", "season_start", "team", (F.col("at") - first + 1).cast("int").alias("matchday"),
+        "match_id", "datetime", "used",
+        *[F.coalesce(F.try_divide(F.col(f"sum_{side}").cast("double"), F.col("used")), default).alias(f"form_{side}")
+          for side in ("for", "against")])
 
 
 def _form_history_sql(n: int) -> str:
