@@ -10,11 +10,12 @@ instead of scanning history per fixture.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.operators.matches import CURRENT_MATCHES_CTE, results_of, team_sides
-from matchcast.operators.ranking import positions_in_groups
 from matchcast.settings import RunSettings
 
 # Weights that blend a side's attacking form with the opponent's defensive form.
@@ -25,6 +26,8 @@ HOME_BONUS = 0.3
 # xG has one decimal; sums run in this exact type so the order of addition
 # never changes a mean.
 XG_SUM_TYPE = "decimal(18,6)"
+# The same sums as whole numbers of millionths.
+XG_UNITS = 1_000_000
 
 
 def last_n_matches(matches: DataFrame, settings: RunSettings) -> DataFrame:
@@ -256,35 +259,51 @@ FROM windows"""
 FORM_HISTORY_SQL = _form_history_sql(5)
 
 
-def form_before(matches: DataFrame, settings: RunSettings) -> DataFrame:
-    """Each team's form before each day on which it has a result: league, team, datetime, form_*.
+def forms_before(matches: DataFrame, settings: RunSettings, lengths: Iterable[int]) -> DataFrame:
+    """Every result with both teams' form before its day, for each number of results in `lengths`.
 
-    The rule of `recent_form`, applied to the team's results of earlier days. Results take
-    their positions from a distributed sort and enter the forms of the N positions from
-    their own on; a day reads the form at the last position before it.
+    The rule of `recent_form`, applied to the team's results of earlier days. `home_forms` and
+    `away_forms` hold a (form_for, form_against) for each length. One sort by team gives the
+    running sums, and the form over n results is the difference of two of them; a second
+    exchange brings a match's sides together.
     """
-    n = settings.form_matches
-    sides = team_sides(results_of(matches)).select("league", "team", "match_id", "datetime", "venue", "xg_for", "xg_against")
-    ranked = positions_in_groups(sides, ["league", "team"], [F.col("datetime"), F.col("match_id"), F.col("venue")])
-    usable = ranked.filter("xg_for is not null and xg_against is not null")
-    forms = usable.withColumn("at", F.explode(F.sequence("position", F.col("position") + n - 1))).groupBy(
-        "league", "team", "at").agg(
-        F.count("*").alias("used"), F.sum(F.col("xg_for").cast(XG_SUM_TYPE)).cast("double").alias("sum_for"),
-        F.sum(F.col("xg_against").cast(XG_SUM_TYPE)).cast("double").alias("sum_against"))
-    days = ranked.groupBy("league", "team", "datetime").agg((F.min("position") - 1).alias("at"))
+    sides = team_sides(results_of(matches), ("home_xg", "away_xg", "home_goals", "away_goals"))
+    own = Window.partitionBy("league", "team").orderBy("datetime", "match_id", "venue")
+    day = Window.partitionBy("league", "team", "datetime").orderBy("match_id", "venue")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    usable = F.col("xg_for").isNotNull() & F.col("xg_against").isNotNull()
+
+    def total(xg: str) -> Column:
+        exact = (F.col(xg).cast(XG_SUM_TYPE) * XG_UNITS).cast("long")
+        return F.coalesce(F.sum(F.when(usable, exact)).over(so_far), F.lit(0))
+
+    sums = sides.withColumn("sums", F.struct(
+        F.count_if(usable).over(so_far).alias("used"), total("xg_for").alias("for"), total("xg_against").alias("against")))
+    none = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("used", "for", "against")])
+
+    def form(n: int) -> Column:
+        last, before = (F.coalesce(F.lag("sums", back).over(own), none) for back in (1, n + 1))
+        return F.struct(*[(last[c] - before[c]).alias(c) for c in ("used", "for", "against")])
+
+    forms = sums.withColumn("forms", F.array(*map(form, lengths))).withColumn("forms", F.first("forms").over(day))
     default = F.lit(settings.form_default)
-    return days.join(forms, ["league", "team", "at"], "left").select(
-        "league", "team", "datetime", F.coalesce(F.col("sum_for") / F.col("used"), default).alias("form_for"),
-        F.coalesce(F.col("sum_against") / F.col("used"), default).alias("form_against"))
+
+    def means(forms: str) -> Column:
+        return F.transform(forms, lambda f: F.struct(*[
+            F.coalesce(F.try_divide(f[c] / XG_UNITS, f["used"]), default).alias(f"form_{c}") for c in ("for", "against")]))
+
+    both = Window.partitionBy("match_id").orderBy("venue")
+    columns = ("match_id", "league", "season_start", "datetime", "home_xg", "away_xg", "home_goals", "away_goals")
+    return forms.select(*columns, "venue", "forms", F.lead("forms").over(both).alias("home")).filter(
+        "venue = 'away'").select(*columns, means("home").alias("home_forms"), means("forms").alias("away_forms"))
 
 
 def pre_match_estimates(matches: DataFrame, settings: RunSettings) -> DataFrame:
     """Every result with the xG estimate that its fixture would have had before its day."""
-    form, results = form_before(matches, settings), results_of(matches)
-    home = form.toDF("league", "home_team", "datetime", "home_for", "home_against")
-    away = form.toDF("league", "away_team", "datetime", "away_for", "away_against")
-    est_home, est_away = blend_xg(*map(F.col, ("home_for", "home_against", "away_for", "away_against")))
-    return results.join(home, ["league", "home_team", "datetime"]).join(away, ["league", "away_team", "datetime"]).select(
+    results = forms_before(matches, settings, [settings.form_matches])
+    home, away = F.col("home_forms")[0], F.col("away_forms")[0]
+    est_home, est_away = blend_xg(home["form_for"], home["form_against"], away["form_for"], away["form_against"])
+    return results.select(
         "match_id", "league", "season_start", "datetime", est_home.alias("est_home_xg"), est_away.alias("est_away_xg"),
         "home_xg", "away_xg", "home_goals", "away_goals")
 

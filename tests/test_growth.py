@@ -20,6 +20,12 @@ def test_table_history_repeats_totals_after_the_last_exchange(spark):
     assert "Exchange" not in plan[:plan.index("Generate explode(filter")]
 
 
+@pytest.mark.parametrize("job", ["form_history", "pre_match_estimates"])
+def test_past_forms_repeat_no_result(spark, job):
+    plan = plan_of(getattr(entrypoints, job)(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and "sequence(" not in plan and "ExistingRDD" not in plan
+
+
 def test_training_rows_are_bounded_by_bins(spark):
     results = results_of(current_matches(read_schedule(spark, data_dir("sf0.001")), RunSettings()))
     # Made-up copies of the results under other ids.
