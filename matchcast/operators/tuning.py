@@ -12,54 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.form import HOME_BONUS, XG_SUM_TYPE
-from matchcast.operators.matches import CURRENT_MATCHES_CTE, results_of, team_sides
-from matchcast.operators.ranking import positions_in_groups
+from matchcast.operators.form import HOME_BONUS, forms_before
+from matchcast.operators.matches import CURRENT_MATCHES_CTE
 from matchcast.settings import RunSettings
 
 LONGEST_FORM = 10
 ATTACK_PERCENTAGES = range(0, 101, 10)
 
 
-def forms_before(matches: DataFrame, settings: RunSettings, longest: int = LONGEST_FORM) -> DataFrame:
-    """Each team's form before each day on which it has a result, for all lengths up to `longest`.
-
-    Entry n - 1 of `form_for` and `form_against` is the form over the n latest earlier results.
-    """
-    sides = team_sides(results_of(matches)).select(
-        "league", "team", "match_id", "datetime", "venue", "xg_for", "xg_against")
-    ranked = positions_in_groups(sides, ["league", "team"], [F.col("datetime"), F.col("match_id"), F.col("venue")])
-    usable = ranked.filter("xg_for is not null and xg_against is not null")
-    spread = usable.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
-    default = F.lit(settings.form_default)
-
-    def means(xg: str) -> Column:
-        return F.array(*[F.coalesce(
-            F.try_divide(F.sum(F.when(F.col("back") < n, F.col(xg).cast(XG_SUM_TYPE))).cast("double"),
-                         F.count_if(F.col("back") < n)), default) for n in range(1, longest + 1)])
-
-    forms = spread.groupBy("league", "team", (F.col("position") + F.col("back")).alias("at")).agg(
-        means("xg_for").alias("form_for"), means("xg_against").alias("form_against"))
-    days = ranked.groupBy("league", "team", "datetime").agg((F.min("position") - 1).alias("at"))
-    unknown = F.array_repeat(default, longest)
-    return days.join(forms, ["league", "team", "at"], "left").select(
-        "league", "team", "datetime", F.coalesce("form_for", unknown).alias("form_for"),
-        F.coalesce("form_against", unknown).alias("form_against"))
-
-
 def estimate_errors(matches: DataFrame, settings: RunSettings) -> DataFrame:
     """Mean absolute errors of the xG estimate for each form length and attack weight.
 
     Always one row per setting; the errors are null without results that have both xG.
     """
-    forms = forms_before(matches, settings)
-    known = results_of(matches).filter("home_xg is not null and away_xg is not null").select(
-        "league", "home_team", "away_team", "datetime", "home_xg", "away_xg")
-    sides = known.join(forms.toDF("league", "home_team", "datetime", "home_for", "home_against"),
-                       ["league", "home_team", "datetime"]).join(
-        forms.toDF("league", "away_team", "datetime", "away_for", "away_against"), ["league", "away_team", "datetime"])
-    by_length = sides.select("home_xg", "away_xg", F.posexplode(F.arrays_zip(
-        "home_for", "home_against", "away_for", "away_against"))).select("home_xg", "away_xg", "pos", "col.*")
+    known = forms_before(matches, settings, range(1, LONGEST_FORM + 1)).filter(
+        "home_xg is not null and away_xg is not null")
+    by_length = known.select("home_xg", "away_xg", F.posexplode(F.arrays_zip("home_forms", "away_forms"))).select(
+        "home_xg", "away_xg", "pos", *[F.col(f"col.{side}_forms.form_{way}").alias(f"{side}_{way}")
+                                       for side in ("home", "away") for way in ("for", "against")])
 
     def errors(pct: int) -> Column:
         attack, defence = F.lit(pct / 100), F.lit((100 - pct) / 100)
