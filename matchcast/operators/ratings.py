@@ -9,24 +9,24 @@ ratings, so both are found together by repeated substitution:
 
 The 5 goals on both sides pull teams with few matches towards 1.
 
-Meetings of two teams are summed once; a step joins them with the ratings and adds up per
-team, for all leagues and seasons at once, so a league of any size is spread over
-many tasks. At the solution both ratings have the same sum in each league and season.
-Restoring that after every step removes the slowest part of the error.
+Meetings of two teams are summed first. Teams only meet within a league and season, so these
+are brought together once and each league's season is solved where it lies. At the solution
+both ratings have the same sum in each league and season. Restoring that after every step removes
+the slowest part of the error.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.matches import results_of, team_sides
-from matchcast.session import run_folder
-from matchcast.sources.staging import materialize
 
 PRIOR_GOALS = 5
 # Largest relative error that is left, as estimated from how fast the changes shrink.
-TOLERANCE = 2e-4
+TOLERANCE = 1e-6
 
 SEASON = ["league", "season_start"]
 
@@ -44,31 +44,30 @@ def _meetings(matches: DataFrame) -> DataFrame:
         (F.col("home_n") * F.col("away") + F.col("away_n") * F.col("at_home")).alias("due_against"))
 
 
-def _rated(meetings: DataFrame, ratings: DataFrame, goals: str, due: str, by: str, name: str) -> DataFrame:
-    """One rating of every team from the opponents' rating `by`."""
-    opponents = ratings.select(*SEASON, F.col("team").alias("opponent"), by)
-    return meetings.join(opponents, [*SEASON, "opponent"]).groupBy(*SEASON, "team").agg(
-        ((F.sum(goals) + PRIOR_GOALS) / (F.sum(F.col(due) * F.col(by)) + PRIOR_GOALS)).alias(name))
+def _solve(meetings: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of the teams of one league and season."""
+    team, names = pd.factorize(meetings["team"])
+    opponent = pd.Index(names).get_indexer(meetings["opponent"])
+
+    def per_team(values) -> np.ndarray:
+        return np.bincount(team, values, len(names))
+
+    scored, conceded = per_team(meetings["GF"]), per_team(meetings["GA"])
+    due_for, due_against = meetings["due_for"].to_numpy(), meetings["due_against"].to_numpy()
+    concede, change, before = np.ones(len(names)), np.inf, None
+    # Changes shrink by a steady factor; the rest of their sum is the error left.
+    while change >= 1e-9 and not (before and change < before and change * change / (before - change) < TOLERANCE):
+        old, before = concede, change if np.isfinite(change) else None
+        attack = (scored + PRIOR_GOALS) / (per_team(due_for * concede[opponent]) + PRIOR_GOALS)
+        concede = (conceded + PRIOR_GOALS) / (per_team(due_against * attack[opponent]) + PRIOR_GOALS)
+        scale = np.sqrt(concede.sum() / attack.sum())
+        attack, concede = attack * scale, concede / scale
+        change = np.abs(np.log(concede / old)).max()
+    return pd.DataFrame({"league": meetings["league"].iloc[0], "season_start": meetings["season_start"].iloc[0], "team": names,
+                         "GF": scored.astype("int64"), "GA": conceded.astype("int64"), "attack": attack, "concede": concede})
 
 
 def team_ratings(matches: DataFrame) -> DataFrame:
     """GF, GA, attack and concede of every team per league and season."""
-    folder = run_folder(matches.sparkSession, "team_ratings")
-    meetings = materialize(_meetings(matches), folder)
-    teams = meetings.groupBy(*SEASON, "team").agg(F.sum("GF").alias("GF"), F.sum("GA").alias("GA"))
-    ratings, before = teams.withColumn("concede", F.lit(1.0)), None
-    while True:
-        attack = _rated(meetings, ratings, "GF", "due_for", "concede", "attack")
-        concede = _rated(meetings, attack, "GA", "due_against", "attack", "concede")
-        both = attack.join(concede, [*SEASON, "team"])
-        scale = both.groupBy(*SEASON).agg(F.sqrt(F.sum("concede") / F.sum("attack")).alias("scale"))
-        old = ratings.select(*SEASON, "team", "GF", "GA", F.col("concede").alias("old"))
-        ratings = materialize(both.join(scale, SEASON).join(old, [*SEASON, "team"]).select(
-            *SEASON, "team", "GF", "GA", (F.col("attack") * F.col("scale")).alias("attack"),
-            (F.col("concede") / F.col("scale")).alias("concede"), "old"), folder)
-        change = ratings.agg(F.max(F.abs(F.ln(F.col("concede") / F.col("old"))))).first()[0] or 0.0
-        # Changes shrink by a steady factor; the rest of their sum is the error left.
-        shrinks = change / before if before else 1.0
-        if change < 1e-9 or (shrinks < 1 and change * shrinks / (1 - shrinks) < TOLERANCE):
-            return ratings.select(*SEASON, "team", "GF", "GA", "attack", "concede")
-        before = change
+    return _meetings(matches).groupBy(*SEASON).applyInPandas(
+        _solve, "league string, season_start int, team string, GF bigint, GA bigint, attack double, concede double")

@@ -26,6 +26,11 @@ def test_past_forms_repeat_no_result(spark, job):
     assert "Join" not in plan and "sequence(" not in plan and "ExistingRDD" not in plan
 
 
+def test_ratings_bring_meetings_together_once(spark):
+    plan = plan_of(entrypoints.team_ratings(spark, data_dir("sf0.001")))
+    assert plan.count("FlatMapGroupsInPandas") == 1
+
+
 def test_training_rows_are_bounded_by_bins(spark):
     results = results_of(current_matches(read_schedule(spark, data_dir("sf0.001")), RunSettings()))
     # Made-up copies of the results under other ids.
