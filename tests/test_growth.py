@@ -1,11 +1,14 @@
 """Work and storage that must not outgrow the feed: what is shuffled, stored and trained on."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from matchcast import entrypoints
 from matchcast.operators import goal_models
 from matchcast.operators.matches import current_matches, results_of
+from matchcast.plans import dashboard
 from matchcast.settings import RunSettings
 from matchcast.sources.tables import read_schedule
 from tests.conftest import data_dir
@@ -52,3 +55,9 @@ def test_streams_read_a_table_of_several_files(spark, scratch, job, batch):
         assert found.count() == results_of(current_matches(feed, RunSettings())).count()
     else:
         assert found.exceptAll(entrypoints.recent_form(spark, scratch)).isEmpty() and not found.isEmpty()
+
+
+def test_a_league_page_is_one_file(spark, scratch):
+    dashboard.dashboard_refresh(spark, data_dir("sf0.001"), scratch, RunSettings())
+    leagues = glob.glob(f"{scratch}/pages/league=*")
+    assert len(glob.glob(f"{scratch}/pages/league=*/*.json")) == len(leagues) > 0
