@@ -61,3 +61,9 @@ def test_a_league_page_is_one_file(spark, scratch):
     dashboard.dashboard_refresh(spark, data_dir("sf0.001"), scratch, RunSettings())
     leagues = glob.glob(f"{scratch}/pages/league=*")
     assert len(glob.glob(f"{scratch}/pages/league=*/*.json")) == len(leagues) > 0
+
+
+def test_team_counts_keep_few_columns(spark):
+    plan = plan_of(entrypoints.approx_team_counts(spark, data_dir("sf0.001")))
+    merged = plan[plan.index("max_by("):].split("\n")[0]
+    assert "score" not in merged and "home_xg" not in merged
