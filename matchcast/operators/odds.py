@@ -27,7 +27,7 @@ from matchcast.session import run_folder
 from matchcast.settings import RunSettings
 from matchcast.sources.staging import materialize
 
-DRAWS, BLOCK, CHUNK_TEAMS = 8192, 512, 1000
+DRAWS, BLOCK, CHUNK_TEAMS = 8192, 2048, 1000
 MARKED_PLACES = (1, TOP_PLACES, SECOND_PLACE, RELEGATION_FROM - 1)
 
 
