@@ -3,8 +3,10 @@
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchcast import entrypoints
+from matchcast.operators import goal_models
 from matchcast.operators.matches import current_matches, results_of
 from matchcast.plans import dashboard
 from matchcast.settings import RunSettings
@@ -32,6 +34,19 @@ def test_ratings_bring_meetings_together_once(spark):
     assert plan.count("FlatMapGroupsInPandas") == 1
 
 
+def test_training_rows_do_not_grow_with_results(spark):
+    results = results_of(current_matches(read_schedule(spark, data_dir("sf0.001")), RunSettings()))
+    # Made-up copies of the results under other ids, with xG in long decimals.
+    grown = results.crossJoin(spark.range(40)).withColumns({
+        "match_id": F.xxhash64("match_id", "id"), "home_xg": F.col("home_xg") + F.col("id") / 1e6}).drop("id")
+    rows = goal_models.weighted_rows(grown)
+    total = rows.agg(F.sum("results"), F.sum(F.col("results") * F.col("home_goals"))).first()
+    assert total[0] == grown.count()
+    assert total[1] == pytest.approx(grown.agg(F.sum("home_goals")).first()[0])
+    assert rows.count() <= results.select("home_xg", "away_xg").distinct().count() * goal_models.SHARES
+    assert rows.rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize("job, batch", [("results_stream", "results"), ("recent_form_stream", "recent_form")])
 def test_streams_read_a_table_of_several_files(spark, scratch, job, batch):
     feed = read_schedule(spark, data_dir("sf0.001"))
