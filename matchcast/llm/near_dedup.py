@@ -166,9 +166,10 @@ def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame,
     their shingles along and are compared inside the join, so that only links leave it,
     each pair once: in the first band it shares. They are dealt into tiles of about TILE
     rows; each pair of tiles is a join key of its own, so no key holds more than two.
+    Of a document's bands only those of large buckets come along: two rows share no others there.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size"))
-    sized = written(members.join(sizes, "band").join(documents.select("doc_id", "bands", "signature"), "doc_id"),
+    sized = written(members.join(sizes, "band").join(documents.select("doc_id", "signature"), "doc_id"),
                     "sized_buckets")
     row = F.struct("doc_id", "component", "signature")
     small = sized.filter(F.col("size") <= SMALL)
@@ -176,7 +177,9 @@ def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame,
         F.col("a.doc_id") < F.col("b.doc_id")).filter(_apart(percent)).select("a.doc_id", "b.doc_id").toDF("a", "b")
 
     tiles = F.ceil(F.col("size") / TILE).cast("int")
-    dealt = written(sized.filter(F.col("size") > SMALL).join(sets, "doc_id").withColumn(
+    large = sized.filter(F.col("size") > SMALL)
+    shared_bands = large.groupBy("doc_id").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    dealt = written(large.join(sets.join(shared_bands, "doc_id"), "doc_id").withColumn(
         "last", tiles - 1).withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int")), "large_buckets")
     row = F.struct("doc_id", "component", "signature", "bands", "shingles")
     left = dealt.select("band", "tile", F.explode(F.sequence("tile", "last")).alias("other"), row.alias("a"))
@@ -187,7 +190,8 @@ def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame,
     new = (F.col("tile") != F.col("other")) | (F.col("a.doc_id") < F.col("b.doc_id"))
     similar = F.when(~new | ~_apart(percent), False).when(
         F.array_intersect("a.bands", "b.bands")[0] != F.col("band"), False).otherwise(100 * shared >= percent * both)
-    links = left.join(right, ["band", "tile", "other"]).filter(similar).select("a.doc_id", "b.doc_id").toDF("a", "b")
+    # Near copies take little room in the written table and much in memory: never broadcast them.
+    links = left.join(right.hint("merge"), ["band", "tile", "other"]).filter(similar).select("a.doc_id", "b.doc_id").toDF("a", "b")
     return links.union(_confirmed(written(pairs.distinct(), "pairs"), sets, percent))
 
 

@@ -319,3 +319,18 @@ def test_every_declared_language_is_learned(spark):
         "*", "string(null) declared", "string(null) url", "string(null) host")
     found = {r.row_id: r for r in identify(texts, model).collect()}
     assert all(found[i].language == c and found[i].accepted for i, c in enumerate(codes))
+
+
+def test_large_buckets_carry_no_other_bands(spark, monkeypatch):
+    # Made-up sets of one bucket: rows 0 and 1 are alike, and all rows have bands that no other row shares.
+    from matchcast.llm import near_dedup as near
+    tables, write = {}, near.written
+    monkeypatch.setattr(near, "written", lambda df, job: tables.setdefault(job, write(df, job)))
+    rows = [(i, [10 * i + 1000, 7, 10 * i + 1001], [0] * 6, [max(i, 1) * 100 + n for n in range(9)])
+            for i in range(near.SMALL + 6)]
+    sets = spark.createDataFrame(rows, "doc_id bigint, bands array<bigint>, signature array<bigint>, "
+                                       "shingles array<bigint>")
+    members = sets.selectExpr("7L AS band", "doc_id", "doc_id AS component")
+    links = near._remaining_links(members, sets.drop("shingles"), sets.select("doc_id", "shingles"), 80).collect()
+    assert {tuple(sorted(r)) for r in links} == {(0, 1)}
+    assert {tuple(r.bands) for r in tables["large_buckets"].collect()} == {(7,)}
