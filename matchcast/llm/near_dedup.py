@@ -167,6 +167,8 @@ def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame,
     each pair once: in the first band it shares. They are dealt into tiles of about TILE
     rows; each pair of tiles is a join key of its own, so no key holds more than two.
     Of a document's bands only those of large buckets come along: two rows share no others there.
+    Rows are dealt by join key before the join: as keys are bounded, no partition needs splitting,
+    which would copy rows once more and leave a few shuffle files for each of thousands of parts.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("size"))
     sized = written(members.join(sizes, "band").join(documents.select("doc_id", "signature"), "doc_id"),
@@ -185,6 +187,7 @@ def _remaining_links(members: DataFrame, documents: DataFrame, sets: DataFrame,
     left = dealt.select("band", "tile", F.explode(F.sequence("tile", "last")).alias("other"), row.alias("a"))
     right = dealt.select("band", F.explode(F.sequence(F.lit(0), "tile")).alias("tile"),
                          F.col("tile").alias("other"), row.alias("b"))
+    left, right = (side.repartition("band", "tile", "other") for side in (left, right))
     shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
     both = F.size("a.shingles") + F.size("b.shingles") - shared
     new = (F.col("tile") != F.col("other")) | (F.col("a.doc_id") < F.col("b.doc_id"))

@@ -334,3 +334,26 @@ def test_large_buckets_carry_no_other_bands(spark, monkeypatch):
     links = near._remaining_links(members, sets.drop("shingles"), sets.select("doc_id", "shingles"), 80).collect()
     assert {tuple(sorted(r)) for r in links} == {(0, 1)}
     assert {tuple(r.bands) for r in tables["large_buckets"].collect()} == {(7,)}
+
+
+def test_pairs_of_tiles_are_joined_without_splitting_partitions(spark):
+    # Made-up sets of one bucket, under limits that let a join split any partition.
+    from matchcast.llm import near_dedup as near
+    limits = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1b",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+              "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in limits}
+    rows = [(i, [7], [0] * 6, [max(i, 1) * 1000 + n for n in range(200)]) for i in range(4 * near.SMALL)]
+    sets = spark.createDataFrame(rows, "doc_id bigint, bands array<bigint>, signature array<bigint>, "
+                                       "shingles array<bigint>")
+    members = sets.selectExpr("7L AS band", "doc_id", "doc_id AS component")
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        links = near._remaining_links(members, sets.drop("shingles"), sets.select("doc_id", "shingles"), 80)
+        assert {tuple(sorted(r)) for r in links.collect()} == {(0, 1)}
+        assert "skew=true" not in links._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
