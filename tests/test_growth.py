@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchcast import entrypoints
 from matchcast.operators import goal_models
 from matchcast.operators.matches import current_matches, results_of
-from matchcast.plans import dashboard
+from matchcast.plans import dashboard, training
 from matchcast.settings import RunSettings
 from matchcast.sources.tables import read_schedule
 from tests.conftest import data_dir
@@ -68,3 +68,14 @@ def test_team_counts_keep_few_columns(spark):
     plan = plan_of(entrypoints.approx_team_counts(spark, data_dir("sf0.001")))
     merged = plan[plan.index("max_by("):].split("\n")[0]
     assert "score" not in merged and "home_xg" not in merged
+
+
+def test_a_restarted_fixture_stream_loads_its_saved_models(spark, scratch, monkeypatch):
+    read_schedule(spark, data_dir("sf0.001")).write.parquet(f"{scratch}/schedule_raw.parquet")
+    fits, fit = [], training.fit_goal_models
+    monkeypatch.setattr(training, "fit_goal_models", lambda results, trees: fits.append(1) or fit(
+        results, goal_models.TreeSettings(trees=2, depth=2)))
+    first = entrypoints.score_fixtures_stream(spark, scratch)
+    monkeypatch.setattr(training, "_loaded", {})
+    again = entrypoints.score_fixtures_stream(spark, scratch)
+    assert len(fits) == 1 and not first.isEmpty() and first.exceptAll(again).isEmpty()
