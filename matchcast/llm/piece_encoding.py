@@ -23,21 +23,22 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
 from math import inf
 from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.tables import identified
 
 MARK = "▁"  # stands for a space
-ROWS_AT_ONCE = 500
+BYTES_AT_ONCE = 1 << 20  # of texts encoded together; the more words, the longer the prefixes they share
 # Bytes that a place in the table of words takes, and that a remembered pair of pieces takes.
-ENTRY_BYTES, PAIR_BYTES = 100, 300
+ENTRY_BYTES, PAIR_BYTES = 100, 140
 
 
 @dataclass
@@ -48,10 +49,17 @@ class Vocabulary:
     ranks: dict[str, float]
     byte_ids: list[int]
     surfaces: list[bytes]
-    openings: set[str] = field(init=False)  # beginnings of pieces
+    # By beginning of a piece: id and length of every piece that it ends with, longest first.
+    endings: dict[str, tuple[tuple[int, int], ...]] = field(init=False)
+    texts: list[str] = field(init=False)  # text pieces by id; the place behind all ids stands for no piece
 
     def __post_init__(self) -> None:
-        self.openings = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        pieces = {piece: (i, len(piece)) for piece, i in self.ids.items()}
+        self.endings = {text: tuple(pieces[text[n:]] for n in range(len(text)) if text[n:] in pieces)
+                        for text in {piece[:n] for piece in pieces for n in range(len(piece) + 1)}}
+        self.texts = [""] * (len(self.surfaces) + 1)
+        for piece, i in self.ids.items():
+            self.texts[i] = piece
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("the model has pieces that span words")
 
@@ -79,6 +87,7 @@ class PieceEncoder:
     """Encodes marked words; remembers those of earlier batches, in about `most_bytes`.
 
     A quarter of that is for `apart`, which tells whether two pieces stay apart. `known` maps a word to its ids as 32-bit numbers in a row.
+    `merges` has the steps that build a piece from its characters, so that a new pair is judged without merging it anew.
     """
 
     def __init__(self, vocabulary: Vocabulary, most_bytes: int = 256 << 20) -> None:
@@ -86,7 +95,9 @@ class PieceEncoder:
         self.most_bytes = most_bytes
         self.held = 0
         self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
+        self.merges: dict[int, list[tuple[float, str, str]]] = {}
+        self.none = len(vocabulary.surfaces)  # stands for a character outside the vocabulary, and for the start
         breaks = "" if any("\n" in piece for piece in vocabulary.ids) else r"\n"
         self.word = re.compile(rf"{MARK}+[^{MARK}{breaks}]*|[^{MARK}{breaks}]+" + r"|\n" * bool(breaks))
 
@@ -97,60 +108,94 @@ class PieceEncoder:
         """Encode all words that are not known yet, sharing work between common prefixes."""
         if self.held > 0.75 * self.most_bytes:
             self.known, self.held = {}, 0
-        last: list[str] = [""]  # last piece of each prefix of the previous word
-        starts: list[list[int]] = [[0]]  # where pieces that go on behind each prefix may start
+        last: list[int] = [self.none]  # last piece of each prefix of the previous word
+        opened: list[str] = [""]  # longest end of each prefix that begins a piece
         previous = ""
-        for word in sorted(words - self.known.keys()):
+        for word in sorted(word for word in words if word not in self.known):
             same = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 same += 1
-            del last[same + 1:], starts[same + 1:]
-            self._extend(word, last, starts)
+            del last[same + 1:], opened[same + 1:]
+            self._extend(word, last, opened)
             self.known[word] = ids = self._ids(word, last)
             self.held += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
             previous = word
 
-    def _extend(self, word: str, last: list[str], starts: list[list[int]]) -> None:
-        ids, openings, apart = self.vocabulary.ids, self.vocabulary.openings, self.apart
+    def _extend(self, word: str, last: list[int], opened: list[str]) -> None:
+        endings, apart, none = self.vocabulary.endings.get, self.apart, self.none
+        text = opened[-1]
         for end in range(len(last), len(word) + 1):
-            alive, fits = [], False
-            for start in starts[end - 1]:
-                piece = word[start:end]
-                if piece in openings:
-                    alive.append(start)
-                if not fits and (piece in ids or start == end - 1):
-                    pair = last[start], piece
-                    fits = apart.get(pair)
-                    if fits is None:
-                        if len(apart) * PAIR_BYTES > 0.25 * self.most_bytes:
-                            apart.clear()
-                        fits = apart[pair] = self.merged("".join(pair)) == [p for p in pair if p]
-                    if fits:
-                        last.append(piece)
-            alive.append(end)
-            starts.append(alive)
-
-    def merged(self, text: str) -> list[str]:
-        """The pieces that merging neighbours leaves: best score first, then leftmost."""
-        ranks, parts = self.vocabulary.ranks, list(text)
-        while len(parts) > 1:
-            each = [ranks.get(a + b, inf) for a, b in zip(parts, parts[1:])]
-            if (best := min(each)) == inf:
-                break
-            at = each.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _ids(self, word: str, last: list[str]) -> bytes:
-        found, end = [], len(word)
+            text += word[end - 1]
+            while (pieces := endings(text)) is None:
+                text = text[1:]
+            for piece, length in pieces:
+                pair = last[end - length] * none + piece
+                fits = apart.get(pair)
+                if fits is None:
+                    if len(apart) * PAIR_BYTES > 0.25 * self.most_bytes:
+                        apart.clear()
+                    fits = apart[pair] = self.stay_apart(last[end - length], piece)
+                if fits:
+                    last.append(piece)
+                    break
+            else:
+                last.append(none)
+            opened.append(text)
+
+    def steps(self, piece: int) -> list[tuple[float, str, str]]:
+        """How merging neighbours, best score first, then leftmost, builds a piece from its characters.
+
+        Each step has the rank of the next merge and the first and last part before it; none
+        follows the whole piece. The list is empty if merging ends before.
+        """
+        if piece not in self.merges:
+            rank, parts, steps = self.vocabulary.ranks.get, list(self.vocabulary.texts[piece]), []
+            each = [rank(a + b, inf) for a, b in zip(parts, parts[1:])]
+            while each and (best := min(each)) < inf:
+                steps.append((best, parts[0], parts[-1]))
+                at = each.index(best)
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+                del each[at]
+                for i in range(max(at - 1, 0), min(at + 1, len(each))):
+                    each[i] = rank(parts[i] + parts[i + 1], inf)
+            self.merges[piece] = [] if each else [*steps, (inf, parts[0], parts[0])]
+        return self.merges[piece]
+
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the characters of both pieces ends with these two.
+
+        Both are built side by side; they don't stay apart if a merge across the border comes first.
+        """
+        after = self.steps(right)
+        if left == self.none or not after:
+            return bool(after)
+        before, rank = self.steps(left), self.vocabulary.ranks.get
+        i = j = 0
+        while before:
+            (a, _, end), (b, start, _) = before[i], after[j]
+            across = rank(end + start, inf)
+            if across < a and across <= b and across < inf:
+                return False
+            if a == b == inf:
+                return True
+            if a <= b:
+                i += 1
+            else:
+                j += 1
+        return False
+
+    def _ids(self, word: str, last: list[int]) -> bytes:
+        found, end, texts = [], len(word), self.vocabulary.texts
         while end:
             piece = last[end]
-            end -= len(piece)
-            known = self.vocabulary.ids.get(piece)
-            found += [known] if known is not None else [
-                self.vocabulary.byte_ids[b] for b in reversed(piece.encode())]
+            if piece == self.none:
+                end -= 1
+                found += [self.vocabulary.byte_ids[b] for b in reversed(word[end].encode())]
+            else:
+                end -= len(texts[piece])
+                found.append(piece)
         return array("i", found[::-1]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -179,8 +224,10 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(start, ROWS_AT_ONCE)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            _, starts = np.unique(np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE, return_index=True)
+            for start, end in pairwise([*starts.tolist(), batch.num_rows]):
+                rows = batch.slice(start, end - start)
                 texts = rows.column("text").to_pylist()
                 pieces = encoder.encode(texts)
                 restored = [decode(encoder.vocabulary, p.tolist()) == t for p, t in zip(pieces, texts)]

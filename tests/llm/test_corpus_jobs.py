@@ -154,6 +154,28 @@ def test_pieces_equal_the_library_and_decode_back(docs, none):
     assert encode_pieces(none, file).count() == 0
 
 
+@needs_tokenizers
+def test_new_words_take_few_looks_at_merge_ranks():
+    from sentencepiece import SentencePieceProcessor
+
+    class Counted(dict):
+        looks = 0
+
+        def get(self, *key):
+            self.looks += 1
+            return super().get(*key)
+
+    file = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    vocabulary, library, rng = Vocabulary.read(file), SentencePieceProcessor(model_file=file), random.Random(8)
+    vocabulary.ranks = Counted(vocabulary.ranks)
+    encoder = PieceEncoder(vocabulary)
+    # Made-up words of common syllables, and some characters that the model does not know.
+    parts = ["the", "ing", "er", "on", "re", "sch", "ati", "é", "ü", ",", "!!", "\u16a0", "\U00011db4", "0", "E", " "]
+    texts = ["".join(rng.choices(parts, k=400)) for _ in range(60)]
+    assert [p.tolist() for p in encoder.encode(texts)] == library.encode(texts)
+    assert vocabulary.ranks.looks < 8 * len(encoder.apart)
+
+
 @needs_tokenizers
 def test_token_counts_equal_the_library(docs, none):
     from tokenizers import Tokenizer
