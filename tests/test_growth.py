@@ -47,6 +47,18 @@ def test_training_rows_do_not_grow_with_results(spark):
     assert rows.rdd.getNumPartitions() == 1
 
 
+def test_boosting_does_not_carry_the_summing_along(spark, monkeypatch):
+    plans = []
+
+    class Regressor:
+        def fit(self, rows):
+            plans.append(plan_of(rows))
+
+    monkeypatch.setattr(goal_models, "goal_regressors", lambda settings: [Regressor(), Regressor()])
+    goal_models.fit_goal_models(results_of(current_matches(read_schedule(spark, data_dir("sf0.001")), RunSettings())))
+    assert len(plans) == 2 and not any("Exchange" in plan or "Aggregate" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("job, batch", [("results_stream", "results"), ("recent_form_stream", "recent_form")])
 def test_streams_read_a_table_of_several_files(spark, scratch, job, batch):
     feed = read_schedule(spark, data_dir("sf0.001"))
