@@ -23,6 +23,11 @@ def test_table_history_repeats_totals_after_the_last_exchange(spark):
     assert "Exchange" not in plan[:plan.index("Generate explode(filter")]
 
 
+def test_lateness_is_not_found_again_for_totals_and_median(spark):
+    plan = plan_of(entrypoints.late_result_audit(spark, data_dir("sf0.001")))
+    assert "lateness_days" in plan and "fetched_at" not in plan
+
+
 @pytest.mark.parametrize("job", ["form_history", "pre_match_estimates"])
 def test_past_forms_repeat_no_result(spark, job):
     plan = plan_of(getattr(entrypoints, job)(spark, data_dir("sf0.001")))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast import entrypoints
-from matchcast.operators import gameweeks, matches, quarantine, standings
+from matchcast.operators import gameweeks, matches, profiling, quarantine, standings
 from matchcast.settings import RunSettings
 from matchcast.sources.schemas import GAMEWEEK_OVERRIDES, SCHEDULE_RAW
 from tests.conftest import data_dir
@@ -68,6 +68,28 @@ def test_latest_version_wins_and_repeats_collapse(spark):
     assert not got[3]["is_result"] and got[3]["datetime"] == dt.datetime(2026, 9, 5)
 
 
+def test_lateness_of_odd_results(spark):
+    day = [dt.datetime(2026, 9, 1) + dt.timedelta(days=i) for i in range(12)]
+    # Made-up landings: one twice, one corrected later, one first without a score, one in no league.
+    raw = schedule(spark, [
+        (1, "L", 2627, "2026-09-01", "H", "A", "0–3", None, None, day[2]),
+        (1, "L", 2627, "2026-09-01", "H", "A", "0–3", None, None, day[2]),
+        (2, "L", 2627, "2026-09-01", "B", "C", "1–1", None, None, day[4]),
+        (2, "L", 2627, "2026-09-01", "B", "C", "1–2", None, None, day[11]),
+        (3, "L", 2627, "2026-09-01", "D", "E", None, None, None, day[1]),
+        (3, "L", 2627, "2026-09-01", "D", "E", "2–0", None, None, day[8]),
+        (4, "L", 2627, "2026-09-02", "F", "G", "2–0", None, None, day[0]),
+        (5, None, 2627, "2026-09-01", "H", "A", "1–0", None, None, day[9]),
+        (6, "M", 2627, "2026-09-01", "H", "A", None, None, None, day[1])])
+
+    def audit(feed):
+        rows = profiling.late_result_audit(matches.current_matches(feed, RunSettings()), feed).collect()
+        return {r["league"]: tuple(r)[1:] for r in rows}
+
+    assert audit(raw) == {"L": (4, 1, 25.0, 8.0, 2.0), None: (1, 1, 100.0, 9.0, None)}
+    assert audit(raw.limit(0)) == {}
+
+
 def test_split_boundary_is_strict(spark):
     raw = schedule(spark, [(1, "L", 2627, "2027-01-08", "H", "A", "1–0", None, None, FETCHED)])
     at = RunSettings(as_of="2027-01-08 06:00:00")
