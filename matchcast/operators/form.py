tune_xg_estimates: bring together only the results that have xG

Symptom: The job shuffled 570 MB for 0.06 GB of input, of which 214 MB brought the two sides of each match together.
Evidence: That exchange carried ten forms for each side of every result, though only one result in four has the xG to compare them with; the others were dropped after it.
Fix: Results without xG are dropped before the exchange, once they have counted in their teams' forms. Each counter of the forms has an array of its own, which compresses better, and xG and goals are sent once instead of from both views.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 958 s, shuffle 6.23 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.15 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 6292 -> 4427 s, shuffle 38.29 -> 23.92 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 7.28 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1221 -> 1004 s, shuffle 6.22 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.15 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -10,7 +10,7 @@ instead of scanning history per fixture.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -259,15 +259,17 @@ FROM windows"""
 FORM_HISTORY_SQL = _form_history_sql(5)
 
 
-def forms_before(matches: DataFrame, settings: RunSettings, lengths: Iterable[int]) -> DataFrame:
+def forms_before(matches: DataFrame, settings: RunSettings, lengths: Sequence[int],
+                 with_xg: bool = False) -> DataFrame:
     """Every result with both teams' form before its day, for each number of results in `lengths`.
 
     The rule of `recent_form`, applied to the team's results of earlier days. `home_forms` and
     `away_forms` hold a (form_for, form_against) for each length. One sort by team gives the
     running sums, and the form over n results is the difference of two of them; a second
-    exchange brings a match's sides together.
+    exchange brings a match's sides together. With `with_xg`, results missing either xG still
+    count among a team's latest, but are not returned and take no part in that exchange.
     """
-    sides = team_sides(results_of(matches), ("home_xg", "away_xg", "home_goals", "away_goals"))
+    sides = team_sides(results_of(matches))
     own = Window.partitionBy("league", "team").orderBy("datetime", "match_id", "venue")
     day = Window.partitionBy("league", "team", "datetime").orderBy("match_id", "venue")
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -279,23 +281,31 @@ def forms_before(matches: DataFrame, settings: RunSettings, lengths: Iterable[in
 
     sums = sides.withColumn("sums", F.struct(
         F.count_if(usable).over(so_far).alias("used"), total("xg_for").alias("for"), total("xg_against").alias("against")))
-    none = F.struct(*[F.lit(0).cast("long").alias(c) for c in ("used", "for", "against")])
+    counters = ("used", "for", "against")
+    none = F.struct(*[F.lit(0).cast("long").alias(c) for c in counters])
 
-    def form(n: int) -> Column:
-        last, before = (F.coalesce(F.lag("sums", back).over(own), none) for back in (1, n + 1))
-        return F.struct(*[(last[c] - before[c]).alias(c) for c in ("used", "for", "against")])
+    def before(results: int) -> Column:
+        return F.coalesce(F.lag("sums", results + 1).over(own), none)
 
-    forms = sums.withColumn("forms", F.array(*map(form, lengths))).withColumn("forms", F.first("forms").over(day))
+    # One array for each counter: neighbours in it are alike, which makes the second exchange smaller.
+    forms = sums.withColumn("forms", F.struct(*[
+        F.array(*[before(0)[c] - before(n)[c] for n in lengths]).alias(c) for c in counters]))
+    forms = forms.withColumn("forms", F.first("forms").over(day))
     default = F.lit(settings.form_default)
 
     def means(forms: str) -> Column:
-        return F.transform(forms, lambda f: F.struct(*[
-            F.coalesce(F.try_divide(f[c] / XG_UNITS, f["used"]), default).alias(f"form_{c}") for c in ("for", "against")]))
+        totals = F.col(forms)
+        return F.transform(totals["used"], lambda used, at: F.struct(*[
+            F.coalesce(F.try_divide(totals[c][at] / XG_UNITS, used), default).alias(f"form_{c}") for c in ("for", "against")]))
 
     both = Window.partitionBy("match_id").orderBy("venue")
-    columns = ("match_id", "league", "season_start", "datetime", "home_xg", "away_xg", "home_goals", "away_goals")
-    return forms.select(*columns, "venue", "forms", F.lead("forms").over(both).alias("home")).filter(
-        "venue = 'away'").select(*columns, means("home").alias("home_forms"), means("forms").alias("away_forms"))
+    returned = forms.filter(usable) if with_xg else forms
+    away = returned.withColumn("home", F.lead("forms").over(both)).filter("venue = 'away'")
+    return away.select(
+        "match_id", "league", "season_start", "datetime",
+        F.col("xg_against").alias("home_xg"), F.col("xg_for").alias("away_xg"),
+        F.col("goals_against").alias("home_goals"), F.col("goals_for").alias("away_goals"),
+        means("home").alias("home_forms"), means("forms").alias("away_forms"))
 
 
 def pre_match_estimates(matches: DataFrame, settings: RunSettings) -> DataFrame:

@@ -25,8 +25,7 @@ def estimate_errors(matches: DataFrame, settings: RunSettings) -> DataFrame:
 
     Always one row per setting; the errors are null without results that have both xG.
     """
-    known = forms_before(matches, settings, range(1, LONGEST_FORM + 1)).filter(
-        "home_xg is not null and away_xg is not null")
+    known = forms_before(matches, settings, range(1, LONGEST_FORM + 1), with_xg=True)
     by_length = known.select("home_xg", "away_xg", F.posexplode(F.arrays_zip("home_forms", "away_forms"))).select(
         "home_xg", "away_xg", "pos", *[F.col(f"col.{side}_forms.form_{way}").alias(f"{side}_{way}")
                                        for side in ("home", "away") for way in ("for", "against")])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast import entrypoints
-from matchcast.operators import goal_models
+from matchcast.operators import goal_models, tuning
 from matchcast.operators.matches import current_matches, results_of
 from matchcast.plans import dashboard, training
 from matchcast.settings import RunSettings
@@ -34,6 +34,13 @@ def test_past_forms_repeat_no_result(spark, job):
     assert "Join" not in plan and "sequence(" not in plan and "ExistingRDD" not in plan
 
 
+def test_tuning_brings_together_only_results_with_xg(spark):
+    current = current_matches(read_schedule(spark, data_dir("sf0.001")), RunSettings())
+    plan = plan_of(tuning.estimate_errors(current, RunSettings()))
+    sent = plan[plan.index("Exchange hashpartitioning(match_id"):].split("Window")[0]
+    assert "isnotnull(xg_for" in sent and "home_xg" not in sent
+
+
 def test_ratings_bring_meetings_together_once(spark):
     plan = plan_of(entrypoints.team_ratings(spark, data_dir("sf0.001")))
     assert plan.count("FlatMapGroupsInPandas") == 1

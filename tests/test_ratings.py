@@ -68,6 +68,29 @@ def test_tuning_without_results(spark):
     assert tuning.best_setting(errors) is None
 
 
+def test_tuning_on_odd_results(spark):
+    # Made-up results: a start without xG, gaps in it, two on one day, a missing league and a missing team.
+    rows = [(i, "L", 2526, f"2025-09-{1 + i // 2:02}", "ABC"[i % 3], "BCA"[i % 3], "1–0",
+             None if i < 6 or i % 5 == 0 else i / 10, None if i < 6 or i % 7 == 0 else 2 - i / 20) for i in range(30)]
+    rows += [(i, None, 2526, f"2025-10-{i - 20}", "A", None if i % 2 else "B", "0–0", 1.1, i / 30) for i in range(30, 36)]
+    known = [r for r in rows if None not in r[7:]]
+
+    def form(match, team, n):
+        earlier = sorted((r for r in rows if r[1] == match[1] and team in r[4:6] and r[3] < match[3]),
+                         key=lambda r: (r[3], r[0]))[-n:]
+        used = [r[7:] if r[4] == team else r[:6:-1] for r in earlier if None not in r[7:]]
+        return np.mean(used, axis=0) if used else (1.5, 1.5)
+
+    errors = tuning.estimate_errors(matches.current_matches(schedule(spark, rows), SETTINGS), SETTINGS).collect()
+    assert len(errors) == 110
+    for e in errors:
+        own, other = e.attack_pct / 100, 1 - e.attack_pct / 100
+        sides = [(r, form(r, r[4], e.n), form(r, r[5], e.n)) for r in known]
+        expected = (len(known), np.mean([abs(h[0] * own + a[1] * other + 0.3 - r[7]) for r, h, a in sides]),
+                    np.mean([abs(a[0] * own + h[1] * other - r[8]) for r, h, a in sides]))
+        assert (e.results, e.mae_home, e.mae_away) == pytest.approx(expected)
+
+
 def test_current_setting_has_the_errors_of_the_pre_match_estimates(spark):
     base = data_dir("sf0.001")
     estimates = entrypoints.pre_match_estimates(spark, base).filter("home_xg is not null and away_xg is not null")
