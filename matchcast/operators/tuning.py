tune_xg_estimates: leave out results from before the first xG

Symptom: After the last change the job still shuffled 445 MB for 0.06 GB of input, and sorting results by team took most of its time.
Evidence: The sort by team held every result (4.0 million team rows). Half of them were played before any xG was recorded, so they add nothing to any form.
Fix: Results are written once to the run's folder, and only those from the first day with xG on are sent to their teams.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1282 -> 958 s, shuffle 6.23 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.15 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 6292 -> 4427 s, shuffle 38.29 -> 23.92 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 7.28 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1221 -> 1004 s, shuffle 6.22 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.15 GB, longest task 22 -> 30 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.form import HOME_BONUS, forms_before
-from matchcast.operators.matches import CURRENT_MATCHES_CTE
+from matchcast.operators.matches import CURRENT_MATCHES_CTE, results_of
+from matchcast.session import run_folder
 from matchcast.settings import RunSettings
+from matchcast.sources.staging import materialize
 
 LONGEST_FORM = 10
 ATTACK_PERCENTAGES = range(0, 101, 10)
@@ -24,8 +26,12 @@ def estimate_errors(matches: DataFrame, settings: RunSettings) -> DataFrame:
     """Mean absolute errors of the xG estimate for each form length and attack weight.
 
     Always one row per setting; the errors are null without results that have both xG.
+    Results from before the first xG cannot change any form, so they are left out of the sort.
     """
-    known = forms_before(matches, settings, range(1, LONGEST_FORM + 1), with_xg=True)
+    results = materialize(results_of(matches), run_folder(matches.sparkSession, "tuning_results"))
+    first_xg = results.filter("home_xg is not null and away_xg is not null").agg(F.min("datetime"))
+    known = forms_before(results.filter(F.col("datetime") >= first_xg.scalar()), settings,
+                         range(1, LONGEST_FORM + 1), with_xg=True)
     by_length = known.select("home_xg", "away_xg", F.posexplode(F.arrays_zip("home_forms", "away_forms"))).select(
         "home_xg", "away_xg", "pos", *[F.col(f"col.{side}_forms.form_{way}").alias(f"{side}_{way}")
                                        for side in ("home", "away") for way in ("for", "against")])

@@ -41,6 +41,13 @@ def test_tuning_brings_together_only_results_with_xg(spark):
     assert "isnotnull(xg_for" in sent and "home_xg" not in sent
 
 
+def test_tuning_sorts_no_history_from_before_the_first_xg(spark):
+    current = current_matches(read_schedule(spark, data_dir("sf0.001")), RunSettings())
+    plan = plan_of(tuning.estimate_errors(current, RunSettings()))
+    sorted_rows = plan[plan.index("Exchange hashpartitioning(league"):]
+    assert ">= Subquery" in sorted_rows and "max_by" not in sorted_rows
+
+
 def test_ratings_bring_meetings_together_once(spark):
     plan = plan_of(entrypoints.team_ratings(spark, data_dir("sf0.001")))
     assert plan.count("FlatMapGroupsInPandas") == 1
